@@ -2,18 +2,19 @@
 ``panel_cells``. Each constant states what the job of the same name returns;
 tests run both and compare. The shared prefix defines the valid panel."""
 
-# Valid panel: distinct rows (NaN read as NULL) of units whose distinct rows
+# NaN is tested by value and by its text form, which also catches NaN bit
+# patterns that isnan misses. Valid panel: distinct rows (NaN read as NULL) of units whose distinct rows
 # cover each period 1..24 exactly once, with no NULL outcome and a single
 # value (NULL counting as one) of every unit attribute.
 VALID_PANEL_CTE = """
 WITH cells AS (
   SELECT unit_id, time,
-         CASE WHEN isnan(outcome) THEN NULL ELSE outcome END AS outcome,
+         CASE WHEN isnan(outcome) OR CAST(outcome AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE outcome END AS outcome,
          ever_treated, treat_time, event_time, region, sector,
-         CASE WHEN isnan(size) THEN NULL ELSE size END AS size,
-         CASE WHEN isnan(digital_index) THEN NULL ELSE digital_index END AS digital_index,
-         CASE WHEN isnan(productivity_index) THEN NULL ELSE productivity_index END AS productivity_index,
-         CASE WHEN isnan(credit_score) THEN NULL ELSE credit_score END AS credit_score
+         CASE WHEN isnan(size) OR CAST(size AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE size END AS size,
+         CASE WHEN isnan(digital_index) OR CAST(digital_index AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE digital_index END AS digital_index,
+         CASE WHEN isnan(productivity_index) OR CAST(productivity_index AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE productivity_index END AS productivity_index,
+         CASE WHEN isnan(credit_score) OR CAST(credit_score AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE credit_score END AS credit_score
   FROM panel_cells
 ), drows AS (
   SELECT DISTINCT * FROM cells

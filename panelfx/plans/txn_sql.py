@@ -9,13 +9,13 @@ WITH ranked AS (
   SELECT txn_id, customer_id, ts, ingested_at, age,
          nullif(lower(regexp_replace(income_band, '^\s+|\s+$', '', 'g')), '') AS income_band,
          tenure, past_txn_count,
-         CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+         CASE WHEN isnan(amount) OR CAST(amount AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE amount END AS amount,
          nullif(lower(regexp_replace(merchant_type, '^\s+|\s+$', '', 'g')), '') AS merchant_type,
          nullif(lower(regexp_replace(channel, '^\s+|\s+$', '', 'g')), '') AS channel,
          nullif(lower(regexp_replace(region, '^\s+|\s+$', '', 'g')), '') AS region,
          hour, day_of_week, week, is_foreign, card_present, high_risk_merchant, is_night, is_weekend,
-         CASE WHEN isnan(risk_score) THEN NULL ELSE risk_score END AS risk_score, fraud,
-         CASE WHEN isnan(loss_amount) THEN NULL ELSE loss_amount END AS loss_amount
+         CASE WHEN isnan(risk_score) OR CAST(risk_score AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE risk_score END AS risk_score, fraud,
+         CASE WHEN isnan(loss_amount) OR CAST(loss_amount AS VARCHAR) IN ('nan', '-nan') THEN NULL ELSE loss_amount END AS loss_amount
   FROM ranked WHERE rn = 1
 ), split AS (
   SELECT *, CASE WHEN CAST(('0x' || substr(md5('42:' || CAST(txn_id AS VARCHAR)), 1, 8)) AS BIGINT) / 4294967296.0 < 0.2
@@ -49,7 +49,7 @@ UNION ALL SELECT 'text_not_canonical', (SELECT count(*) FROM t WHERE
   OR coalesce(region <> lower(regexp_replace(region, '^\s+|\s+$', '', 'g')), false)
   OR coalesce(income_band <> lower(regexp_replace(income_band, '^\s+|\s+$', '', 'g')), false))
 """ + "".join(
-    f"UNION ALL SELECT 'null_{c}', (SELECT count(*) FROM t WHERE {c} IS NULL{' OR isnan(' + c + ')' if c in ('amount', 'risk_score', 'loss_amount') else ''})\n"
+    f"UNION ALL SELECT 'null_{c}', (SELECT count(*) FROM t WHERE {c} IS NULL{' OR isnan(' + c + ') OR CAST(' + c + " AS VARCHAR) IN ('nan', '-nan')" if c in ('amount', 'risk_score', 'loss_amount') else ''})\n"
     for c in ["txn_id", "customer_id", "ts", "ingested_at", "age", "income_band", "tenure", "past_txn_count",
               "amount", "merchant_type", "channel", "region", "hour", "day_of_week", "week", "is_foreign",
               "card_present", "high_risk_merchant", "is_night", "is_weekend", "risk_score", "fraud", "loss_amount"])
