@@ -36,6 +36,7 @@ from pyspark.sql import types as T
 
 from panelfx.functions import network as N
 from panelfx.functions.hashing import seed_for
+from panelfx.session import ship_package
 
 ROWS_PER_SHARD = 100_000
 
@@ -159,6 +160,7 @@ class MaskedAutoencoder:
 
     def fit_many(self, features: DataFrame, keys: list[str], order_col: str = "unit_id") -> dict[tuple, AutoencoderModel]:
         spark = features.sparkSession
+        ship_package(spark)
         cfg = self.config
         first = features.select("x", "y").first()
         if first is None:
@@ -255,6 +257,7 @@ def predict(features: DataFrame, models: dict[tuple, AutoencoderModel], keys: li
     keys = keys or []
     id_cols = id_cols or ["unit_id"]
     spark = features.sparkSession
+    ship_package(spark)
     bc = spark.sparkContext.broadcast({k: (m.sizes, N.flatten(m.params)) for k, m in models.items()})
     fields = [features.schema[c] for c in keys + id_cols]
     schema = T.StructType([*fields, T.StructField("z_hat", T.ArrayType(T.DoubleType()))])

@@ -106,3 +106,28 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hp):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hp) if s.isDirectory())
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by Python workers: when it is loaded
+    from a source folder, a zip of it is added to the context once."""
+    import zipfile
+    import panelfx
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(panelfx.__file__))
+    if os.path.isdir(pkg_dir):
+        target = os.path.join(tempfile.mkdtemp(prefix="panelfx-pkg-"), "panelfx.zip")
+        with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+            for root, _, files in os.walk(pkg_dir):
+                for f in files:
+                    if f.endswith(".py") or f.endswith(".sql"):
+                        full = os.path.join(root, f)
+                        zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+        sc.addPyFile(target)
+    _SHIPPED.add(key)
