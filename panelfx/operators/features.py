@@ -179,6 +179,12 @@ def collect_period_stats(stats: DataFrame) -> dict[int, tuple[float, float, int]
             for r in stats.collect()}
 
 
+def stats_literal(spark: SparkSession, stats_rows: dict[int, tuple[float, float, int]]) -> DataFrame:
+    """Collected period statistics as a small literal table."""
+    rows = [(t, m, s, n) for t, (m, s, n) in sorted(stats_rows.items())]
+    return spark.createDataFrame(rows, "time int, mean double, std double, n_observed bigint")
+
+
 def attach_period_stats(cells: DataFrame, stats: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Joins per-period statistics to cells. The statistics hold one row per
     period (and key), a size fixed by the period set, so they are broadcast."""

@@ -98,9 +98,26 @@ def split_valid(cells: DataFrame, first_period: int = FIRST_PERIOD,
     units the report marks valid, in the panel's columns."""
     dr = distinct_cells(cells)
     report = validation_report(cells, first_period, last_period, distinct=dr)
-    valid_units = report.where("valid").select("unit_id")
-    valid = dr.join(valid_units, "unit_id", "left_semi").select(*PANEL_COLUMNS)
-    return report, valid
+    return report, valid_rows(dr, first_period, last_period)
+
+
+def valid_rows(dr: DataFrame, first_period: int = FIRST_PERIOD, last_period: int = LAST_PERIOD) -> DataFrame:
+    """Distinct rows of valid units, from unit-level window aggregates over
+    the unit partitioning the distinct rows already have: no join and no
+    second exchange. Same rule as ``validation_report``: every period once,
+    no NULL outcome, one value of every unit attribute."""
+    per_key = Window.partitionBy("unit_id", "time")
+    per_unit = Window.partitionBy("unit_id")
+    d = dr.withColumn("versions", F.count(F.lit(1)).over(per_key))
+    n = F.count(F.lit(1)).over(per_unit)
+    ok = ((n == last_period - first_period + 1)
+          & (F.max("versions").over(per_unit) == 1)
+          & (F.min("time").over(per_unit) == first_period) & (F.max("time").over(per_unit) == last_period)
+          & (F.count("outcome").over(per_unit) == n))
+    for c in UNIT_ATTRIBUTES:
+        nn = F.count(c).over(per_unit)
+        ok = ok & ((nn == 0) | ((nn == n) & (F.min(c).over(per_unit) == F.max(c).over(per_unit))))
+    return d.withColumn("__valid", ok).where(F.col("__valid")).select(*PANEL_COLUMNS)
 
 
 def valid_panel(cells: DataFrame, first_period: int = FIRST_PERIOD,

@@ -9,7 +9,7 @@ landing all its rows in a single reduce task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfx.functions.frames import one_row
@@ -45,16 +45,12 @@ def clean_columns(df: DataFrame) -> DataFrame:
 def dedup_by_id(txns: DataFrame) -> DataFrame:
     """One cleaned row per txn_id: the copy with the earliest ingested_at.
 
-    Copies equal in (txn_id, ingested_at) are identical, so taking the
-    smallest (ingested_at, row) struct per id is exact. The aggregate runs
-    partially before the shuffle, so a redelivered id ships one row per map
-    task at most.
+    Copies equal in (txn_id, ingested_at) are identical, so any of them is
+    the answer. One exchange by txn_id and one sort per partition; a
+    struct-valued min would need a sort on both sides of the shuffle.
     """
-    others = [c for c in TXN_COLUMNS if c not in ("txn_id", "ingested_at")]
-    first = (txns.groupBy("txn_id")
-             .agg(F.min(F.struct("ingested_at", *others)).alias("r"))
-             .select("txn_id", "r.*"))
-    return clean_columns(first.select(*TXN_COLUMNS))
+    first = F.row_number().over(Window.partitionBy("txn_id").orderBy("ingested_at"))
+    return clean_columns(txns.withColumn("__rank", first).where(F.col("__rank") == 1).select(*TXN_COLUMNS))
 
 
 def quality_report(txns: DataFrame) -> DataFrame:

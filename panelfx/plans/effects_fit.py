@@ -35,10 +35,7 @@ class EffectsFit:
     predictions: DataFrame
 
 
-def stats_literal(spark: SparkSession, stats_rows: dict[int, tuple[float, float, int]]) -> DataFrame:
-    """Period statistics as a small DataFrame (one row per period)."""
-    rows = [(t, m, s, n) for t, (m, s, n) in sorted(stats_rows.items())]
-    return spark.createDataFrame(rows, "time int, mean double, std double, n_observed bigint")
+stats_literal = FT.stats_literal
 
 
 def cell_predictions(features: DataFrame, model: AutoencoderModel, stats: DataFrame,

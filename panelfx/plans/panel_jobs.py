@@ -4,6 +4,7 @@ write them under the session's checkpoint folder."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,10 +24,14 @@ def load_valid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def baseline_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """(valid panel, period statistics) for the period-mean counterfactual."""
-    valid = load_valid(spark, folder)
+    """(valid panel, period statistics) for the period-mean counterfactual.
+
+    The valid panel is persisted because every effect query reads it twice
+    (statistics, then effects); the statistics (one row per period) are
+    collected once and come back as a literal table."""
+    valid = load_valid(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
     stats = FT.period_stats(P.with_treatment(valid), periods=list(range(P.FIRST_PERIOD, P.LAST_PERIOD + 1)))
-    return valid, stats
+    return valid, FT.stats_literal(spark, FT.collect_period_stats(stats))
 
 
 def baseline_effects_frame(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
