@@ -23,3 +23,19 @@ def stack_rows(df: DataFrame, id_cols: list[str], name_col: str, value_cols: lis
                value_name: str) -> DataFrame:
     """Unpivot ``value_cols`` into (name_col, value_name) rows."""
     return df.unpivot(id_cols, value_cols, name_col, value_name)
+
+
+def partition_labels(spark, n: int) -> list[int]:
+    """n integers, the i-th of which ``repartition(n, col)`` sends to
+    partition i (Spark hash-partitions by pmod(murmur3 hash, n)). Labelling
+    n groups with them gives each group a task of its own."""
+    found: dict[int, int] = {}
+    hi = 0
+    while len(found) < n:
+        lo, hi = hi, hi + 64 * n
+        rows = (spark.range(lo, hi).select(F.col("id").cast("int").alias("v"),
+                                           F.pmod(F.hash(F.col("id").cast("int")), F.lit(n)).alias("p"))
+                .groupBy("p").agg(F.min("v").alias("v")).collect())
+        for r in rows:
+            found.setdefault(int(r["p"]), int(r["v"]))
+    return [found[i] for i in range(n)]

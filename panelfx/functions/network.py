@@ -120,19 +120,74 @@ class EarlyStopping:
                              "wait": self.wait, "is_best": is_best})
 
 
+def _views(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+    out, i = [], 0
+    for shape in shapes:
+        size = int(np.prod(shape))
+        out.append(flat[i:i + size].reshape(shape))
+        i += size
+    return out
+
+
 def run_epoch(params, adam: AdamState, cfg: AdamConfig, x, y, mask, batch_size: int,
               rng: np.random.Generator) -> tuple[float, int]:
     """One pass over the rows in a fresh random order, in batches; returns
-    the sum of batch losses and the number of batches."""
+    the sum of batch losses and the number of batches.
+
+    Parameters, gradients and Adam moments live in single flat buffers
+    (the layer arrays are views into them), so each Adam update is a few
+    vectorised operations over all parameters at once."""
+    shapes = [p.shape for p in params]
+    flat_p, flat_m, flat_v = flatten(params), flatten(adam.m), flatten(adam.v)
+    flat_g = np.zeros_like(flat_p)
+    p_views, g_views = _views(flat_p, shapes), _views(flat_g, shapes)
+    tmp = np.empty_like(flat_p)
+    n_layers = len(shapes) // 2
+    b1, b2 = cfg.beta1, cfg.beta2
     n = x.shape[0]
     order = rng.permutation(n)
     total, batches = 0.0, 0
     for start in range(0, n, batch_size):
         idx = order[start:start + batch_size]
-        loss, grads = loss_and_grads(params, x[idx], y[idx], mask[idx])
-        adam_step(params, grads, adam, cfg)
-        total += loss
+        xb, yb, mb = x[idx], y[idx], mask[idx]
+        acts = [xb]
+        h = xb
+        for i in range(n_layers):
+            h = h @ p_views[2 * i] + p_views[2 * i + 1]
+            if i < n_layers - 1:
+                np.maximum(h, 0.0, out=h)
+            acts.append(h)
+        denom = float(mb.sum(dtype=np.float64)) + LOSS_EPS
+        diff = h - yb
+        md = mb * diff
+        total += float(np.dot(md.ravel().astype(np.float64), diff.ravel())) / denom
+        g = md * np.float32(2.0 / denom)
+        for i in reversed(range(n_layers)):
+            np.matmul(acts[i].T, g, out=g_views[2 * i])
+            g.sum(axis=0, out=g_views[2 * i + 1])
+            if i > 0:
+                g = (g @ p_views[2 * i].T) * (acts[i] > 0)
+        adam.t += 1
+        t = adam.t
+        alpha = cfg.lr * np.sqrt(1.0 - b2 ** t) / (1.0 - b1 ** t)
+        flat_m *= b1
+        flat_m += (1.0 - b1) * flat_g
+        flat_v *= b2
+        np.multiply(flat_g, flat_g, out=tmp)
+        tmp *= (1.0 - b2)
+        flat_v += tmp
+        np.sqrt(flat_v, out=tmp)
+        tmp += cfg.eps
+        np.divide(flat_m, tmp, out=tmp)
+        tmp *= alpha
+        flat_p -= tmp
         batches += 1
+    for dst, src in zip(params, p_views):
+        dst[...] = src
+    for dst, src in zip(adam.m, _views(flat_m, shapes)):
+        dst[...] = src
+    for dst, src in zip(adam.v, _views(flat_v, shapes)):
+        dst[...] = src
     return total, batches
 
 

@@ -103,6 +103,89 @@ def _select_rank(v: DataFrame, rank: int, bracket: tuple[float | None, float | N
             raise RuntimeError("quantile bracket holds too many distinct values")
 
 
+def exact_quantiles_multi(df: DataFrame, spec: dict[str, list[float]],
+                          max_bracket: int = MAX_BRACKET) -> dict[str, tuple[int, list[float | None]]]:
+    """``exact_quantiles`` for several columns at once, in a fixed number of
+    passes: counts; sketches for the large columns; values below each
+    bracket; and the grouped values inside the brackets (or whole small
+    columns). Returns {column: (n, values)}."""
+    cols = list(spec)
+    valid = {c: F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in cols}
+    counts = df.agg(*[F.count_if(valid[c]).alias(f"n{i}") for i, c in enumerate(cols)]).first()
+    n = {c: int(counts[f"n{i}"]) for i, c in enumerate(cols)}
+    needs = {c: _needed_ranks(n[c], spec[c]) for c in cols if n[c] > 0}
+    ranks = {c: sorted({r for lo, hi, _ in needs[c] for r in (lo, hi)}) for c in needs}
+    small = [c for c in needs if n[c] <= max_bracket]
+    large = [c for c in needs if n[c] > max_bracket]
+    bounds: dict[tuple[str, int], tuple[float | None, float | None]] = {}
+    if large:
+        aggs = []
+        for i, c in enumerate(large):
+            accuracy = int(min(1_000_000, max(10_000, math.ceil(8.0 * n[c] / max_bracket))))
+            eps = 3.0 / accuracy
+            qs = []
+            for r in ranks[c]:
+                q = r / (n[c] - 1)
+                qs += [max(0.0, q - eps), min(1.0, q + eps)]
+            aggs.append(F.percentile_approx(F.when(valid[c], F.col(c).cast("double")), qs, accuracy).alias(f"a{i}"))
+        approx = df.agg(*aggs).first()
+        for i, c in enumerate(large):
+            for j, r in enumerate(ranks[c]):
+                bounds[(c, r)] = (approx[f"a{i}"][2 * j], approx[f"a{i}"][2 * j + 1])
+    below = {}
+    if bounds:
+        keys = list(bounds)
+        b = df.agg(*[F.count_if(valid[c] & (F.col(c).cast("double") < F.lit(bounds[(c, r)][0]))).alias(f"b{k}")
+                     for k, (c, r) in enumerate(keys)]).first()
+        below = {key: int(b[f"b{k}"]) for k, key in enumerate(keys)}
+    parts = []
+    for i, c in enumerate(needs):
+        v = F.col(c).cast("double")
+        if c in small:
+            parts.append(F.when(valid[c], F.struct(F.lit(i).alias("ci"), F.lit(-1).alias("r"), v.alias("v"))))
+        else:
+            for r in ranks[c]:
+                lo, hi = bounds[(c, r)]
+                parts.append(F.when(valid[c] & (v >= F.lit(lo)) & (v <= F.lit(hi)),
+                                    F.struct(F.lit(i).alias("ci"), F.lit(r).alias("r"), v.alias("v"))))
+    grouped: dict[tuple[int, int], list] = {}
+    if parts:
+        rows = (df.select(F.explode(F.array(*parts)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+                .groupBy("ci", "r", "v").agg(F.count(F.lit(1)).alias("c")).collect())
+        for row in sorted(rows, key=lambda x: (x["ci"], x["r"], x["v"])):
+            grouped.setdefault((row["ci"], row["r"]), []).append(row)
+    out: dict[str, tuple[int, list[float | None]]] = {}
+    for i, c in enumerate(cols):
+        if n[c] == 0:
+            out[c] = (0, [None] * len(spec[c]))
+            continue
+        if c in small:
+            values = _ranks_from_groups(grouped.get((i, -1), []), ranks[c])
+        else:
+            values = {}
+            for r in ranks[c]:
+                g = grouped.get((i, r), [])
+                acc = below[(c, r)]
+                found = None
+                if acc <= r < acc + sum(x["c"] for x in g):
+                    for x in g:
+                        acc += x["c"]
+                        if r < acc:
+                            found = float(x["v"])
+                            break
+                if found is None:
+                    vdf = df.select(F.col(c).cast("double").alias("v")).where(
+                        F.col("v").isNotNull() & ~F.isnan("v"))
+                    found = _select_rank(vdf, r, bounds[(c, r)])
+                values[r] = found
+        res = []
+        for lo, hi, frac in needs[c]:
+            a, b2 = values[lo], values[hi]
+            res.append(a + (b2 - a) * frac if frac else a)
+        out[c] = (n[c], res)
+    return out
+
+
 def exact_median(df: DataFrame, column: str) -> float | None:
     return exact_quantiles(df, column, [0.5])[1][0]
 

@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelfx.functions import network as N
+from panelfx.functions.frames import partition_labels
 from panelfx.functions.hashing import seed_for
 from panelfx.session import ship_package
 
@@ -170,8 +171,20 @@ class MaskedAutoencoder:
         n_shards = max(1, math.ceil(max(counts.values()) / cfg.rows_per_shard))
         local = n_shards == 1
         shard_expr = F.pmod(F.xxhash64(F.col(order_col)), F.lit(n_shards)).cast("int") if n_shards > 1 else F.lit(0)
+        # Each (key, shard) group gets a label that hash-partitions to a
+        # partition of its own: every group is one task, and grouping by the
+        # label needs no further exchange across training rounds.
+        key_ids = {key: i for i, key in enumerate(sorted(counts, key=repr))}
+        n_groups = len(key_ids) * n_shards
+        labels = partition_labels(spark, n_groups)
+        key_expr = F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys])
+        id_map = F.create_map(*[x for key, i in key_ids.items()
+                                for x in (F.lit("\u0001".join(str(v) for v in key)), F.lit(i))])
+        label_of = F.element_at(F.array(*[F.lit(v) for v in labels]),
+                                (F.element_at(id_map, key_expr) * F.lit(n_shards) + F.col("shard") + 1).cast("int"))
         data = (features.select(*keys, order_col, "x", "y", "mask").withColumn("shard", shard_expr)
-                .repartition(max(1, min(len(counts) * n_shards, 4096)), *keys, "shard")
+                .withColumn("gid", label_of)
+                .repartition(n_groups, "gid")
                 .persist(StorageLevel.MEMORY_AND_DISK))
         state = {}
         for key in counts:
@@ -206,7 +219,7 @@ class MaskedAutoencoder:
                             c = c & (F.col(k) == F.lit(v))
                         cond = cond | c
                     part = data.where(cond)
-                rounds = part.groupBy(*keys, "shard").applyInPandas(task, out_schema)
+                rounds = part.groupBy("gid").applyInPandas(task, out_schema)
                 if local:
                     for r in rounds.collect():
                         key = _key_tuple(r, keys)

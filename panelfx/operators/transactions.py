@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelfx.functions.frames import one_row
 from panelfx.functions.hashing import unit_interval
-from panelfx.functions.stats import auc_from_scores, exact_quantiles
+from panelfx.functions.stats import auc_from_scores, exact_quantiles_multi
 from panelfx.sources.tables import TXN_COLUMNS
 
 TEXT_COLUMNS = ["merchant_type", "channel", "region", "income_band"]
@@ -106,11 +106,9 @@ def mode_of(df: DataFrame, col: str) -> str | None:
 
 def imputation_stats(train: DataFrame) -> dict:
     """Mode of income_band and exact medians of tenure and risk_score."""
-    return {
-        "income_band": mode_of(train, "income_band"),
-        "tenure": exact_quantiles(train, "tenure", [0.5])[1][0],
-        "risk_score": exact_quantiles(train, "risk_score", [0.5])[1][0],
-    }
+    med = exact_quantiles_multi(train, {"tenure": [0.5], "risk_score": [0.5]})
+    return {"income_band": mode_of(train, "income_band"),
+            "tenure": med["tenure"][1][0], "risk_score": med["risk_score"][1][0]}
 
 
 def impute_missing(clean_split: DataFrame, stats: dict) -> DataFrame:
@@ -177,10 +175,11 @@ def summary_stats(clean: DataFrame, cols: list[str] | None = None) -> DataFrame:
     base = clean.agg(F.count(F.lit(1)).alias("total"), *[x for c in cols for x in (
         F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"mean_{c}"), F.stddev_samp(c).alias(f"std_{c}"),
         F.min(c).cast("double").alias(f"min_{c}"), F.max(c).cast("double").alias(f"max_{c}"))]).first()
+    quartiles = exact_quantiles_multi(clean, {c: [0.25, 0.5, 0.75] for c in cols})
     rows = []
     for c in cols:
         n = int(base[f"n_{c}"])
-        _, (q1, med, q3) = exact_quantiles(clean, c, [0.25, 0.5, 0.75])
+        q1, med, q3 = quartiles[c][1]
         rows.append((c, n, int(base["total"]) - n,
                      base[f"mean_{c}"] if n else None,
                      base[f"std_{c}"] if n >= 2 else None,
