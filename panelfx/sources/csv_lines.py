@@ -10,6 +10,7 @@ of their first failing check.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,6 +58,14 @@ def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     return expr
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Line parsing is per-row work with no key; when the input arrives in
+    fewer partitions than the cluster has cores (a few large files), spread
+    it round-robin first so every core parses."""
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(target) if lines.rdd.getNumPartitions() < target else lines
+
+
 def prepare_lines(lines: DataFrame, strip_bom: bool) -> DataFrame:
     """Trailing carriage return removed (and a leading byte-order mark)."""
     text = F.regexp_replace(F.col("line"), "\r$", "")
@@ -66,12 +75,16 @@ def prepare_lines(lines: DataFrame, strip_bom: bool) -> DataFrame:
 
 
 def parse_panel_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed rows with file_name and line_no, quarantined lines with reason)."""
-    df = prepare_lines(lines, strip_bom=False)
+    """(typed rows with file_name and line_no, quarantined lines with reason),
+    both from one persisted parse."""
+    df = prepare_lines(spread(lines), strip_bom=False)
     df = df.where((F.col("text") != "") & (F.col("text") != PANEL_HEADER))
     df = df.withColumn("raw", split_fields(F.col("text")))
-    well_formed = (F.size("raw") == len(PANEL_FIELDS)) & (F.array_join("raw", ",") == F.col("text"))
-    f = {name: unquote(F.col("raw")[i]) for i, name in enumerate(PANEL_FIELDS)}
+    df = df.select("file_name", "line_no", "text",
+                   ((F.size("raw") == len(PANEL_FIELDS)) & (F.array_join("raw", ",") == F.col("text"))).alias("wf"),
+                   *[unquote(F.get(F.col("raw"), i)).alias(f"f_{name}") for i, name in enumerate(PANEL_FIELDS)])
+    well_formed = F.col("wf")
+    f = {name: F.col(f"f_{name}") for name in PANEL_FIELDS}
     nan = F.lower(f["outcome"]) == "nan"
     empty = {k: v == "" for k, v in f.items()}
     checks = [
@@ -99,6 +112,11 @@ def parse_panel_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         f["region"].alias("region"), f["sector"].alias("sector"),
         *[f[c].try_cast("double").alias(c) for c in ("size", "digital_index", "productivity_index", "credit_score")],
     )
+    return split_typed(typed.persist(StorageLevel.MEMORY_AND_DISK))
+
+
+def split_typed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid typed rows, quarantined lines with reason) from one parsed frame."""
     good = typed.where(F.col("reason").isNull()).drop("reason", "text")
     bad = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", F.col("text").alias("line"),
                                                           "reason")
@@ -120,7 +138,10 @@ NULL_TOKENS = ["", "na", "nan", "null"]
 
 
 def _txn_null(f: Column) -> Column:
-    return F.lower(f).isin(NULL_TOKENS)
+    """'', NA, NaN or null in any case. Short values only, so the length test
+    skips the comparisons for almost every field."""
+    low = F.lower(f)
+    return (F.length(f) <= 4) & ((f == "") | (low == "na") | (low == "nan") | (low == "null"))
 
 
 TS_PLAIN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
@@ -140,14 +161,20 @@ def parse_utc_timestamp(f: Column) -> Column:
 
 
 def parse_txn_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(typed transactions with file_name and line_no, quarantined lines)."""
+    """(typed transactions with file_name and line_no, quarantined lines),
+    both from one persisted parse."""
     from panelfx.sources.tables import TXN_SCHEMA
-    df = prepare_lines(lines, strip_bom=True)
+    df = prepare_lines(spread(lines), strip_bom=True)
     df = df.where((F.col("text") != "") & (F.col("text") != TXN_HEADER))
     df = df.withColumn("raw", split_fields(F.col("text")))
-    well_formed = (F.size("raw") == len(TXN_FIELDS)) & (F.array_join("raw", ",") == F.col("text"))
-    f = {name: F.trim(unquote(F.col("raw")[i])) for i, name in enumerate(TXN_FIELDS)}
-    is_null = {k: _txn_null(v) for k, v in f.items()}
+    df = df.select("file_name", "line_no", "text",
+                   ((F.size("raw") == len(TXN_FIELDS)) & (F.array_join("raw", ",") == F.col("text"))).alias("wf"),
+                   *[F.trim(unquote(F.get(F.col("raw"), i))).alias(f"f_{name}") for i, name in enumerate(TXN_FIELDS)])
+    df = df.select("*", *[_txn_null(F.col(f"f_{name}")).alias(f"n_{name}") for name in TXN_FIELDS],
+                   parse_utc_timestamp(F.col("f_ts")).alias("ts_parsed"))
+    well_formed = F.col("wf")
+    f = {name: F.col(f"f_{name}") for name in TXN_FIELDS}
+    is_null = {k: F.col(f"n_{k}") for k in TXN_FIELDS}
     types = {c: TXN_SCHEMA[c].dataType.simpleString() for c in TXN_FIELDS}
     checks = [(well_formed, "field_count")]
     values = []
@@ -155,14 +182,16 @@ def parse_txn_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         t = types[c]
         v = f[c]
         if c == "ts":
-            parsed = parse_utc_timestamp(v)
+            parsed = F.col("ts_parsed")
             ok = ~is_null[c] & parsed.isNotNull()
         elif t in ("int", "bigint"):
-            parsed = v.try_cast(t)
-            ok = is_null[c] | (v.rlike(INT_STRICT) & parsed.isNotNull())
+            shaped = v.rlike(INT_STRICT)
+            parsed = F.when(shaped, v.try_cast(t))
+            ok = is_null[c] | (shaped & parsed.isNotNull())
         elif t == "double":
-            parsed = v.try_cast("double")
-            ok = is_null[c] | (v.rlike(PLAIN_NUMBER) & parsed.isNotNull())
+            shaped = v.rlike(PLAIN_NUMBER)
+            parsed = F.when(shaped, v.try_cast("double"))
+            ok = is_null[c] | (shaped & parsed.isNotNull())
         else:
             parsed = F.lower(v)
             ok = F.lit(True)
@@ -172,7 +201,4 @@ def parse_txn_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         values.append(F.when(is_null[c], F.lit(None).cast(t)).otherwise(parsed).alias(c))
     reason = _first_failure(checks)
     typed = df.select("file_name", "line_no", "text", reason.alias("reason"), *values)
-    good = typed.where(F.col("reason").isNull()).drop("reason", "text")
-    bad = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", F.col("text").alias("line"),
-                                                          "reason")
-    return good, bad
+    return split_typed(typed.persist(StorageLevel.MEMORY_AND_DISK))
