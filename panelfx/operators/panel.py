@@ -153,6 +153,15 @@ def wide_matrix(valid: DataFrame) -> DataFrame:
     )
 
 
+def unpivot_long(wide: DataFrame, value_cols: list[str], first_period: int = FIRST_PERIOD) -> DataFrame:
+    """Wide to long: one row per unit and array position, the position read
+    as the period (first_period for position 0)."""
+    zipped = F.arrays_zip(*[F.col(c) for c in value_cols])
+    return (wide.select("unit_id", F.posexplode(zipped).alias("pos", "v"))
+            .select("unit_id", (F.col("pos") + F.lit(first_period)).cast("int").alias("time"),
+                    *[F.col(f"v.{c}").alias(c) for c in value_cols]))
+
+
 def shape_summary(cells: DataFrame, valid: DataFrame) -> DataFrame:
     """One row: units read and kept, periods, ever-treated share over units,
     treated cells and treated units."""

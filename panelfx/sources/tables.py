@@ -88,6 +88,15 @@ def read_panel_cells(spark: SparkSession, path: str) -> DataFrame:
     ])
 
 
+def read_panel_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A headed panel CSV file or folder read with the panel schema (no type
+    inference); NaN outcomes and covariates become NULL. Malformed rows are
+    kept with NULL fields, so validation sets their units aside."""
+    df = (spark.read.schema(PANEL_SCHEMA).option("header", True).option("mode", "PERMISSIVE")
+          .option("nanValue", "NaN").csv(path))
+    return df.select(*[nan_to_null(c).alias(c) if c in PANEL_DOUBLE_COLUMNS else F.col(c) for c in PANEL_COLUMNS])
+
+
 def read_card_txns(spark: SparkSession, path: str) -> DataFrame:
     """Landed card transactions with NaN amounts and scores read as NULL."""
     df = spark.read.parquet(path).select(*TXN_COLUMNS)

@@ -75,3 +75,12 @@ def test_sharded_training_runs_and_learns(spark, sf_small):
     fit = EF.fit_effects(spark, cells, cfg)
     hist = fit.model.history
     assert len(hist) == 15 and hist[-1]["best_loss"] < hist[0]["loss"]
+
+
+def test_placebo_cells_imputed_better_than_period_mean(spark, sf_mid):
+    """Held-out accuracy: cells of never-treated units hidden after a pseudo
+    start are imputed with lower error by the network than by the stand-in."""
+    from panelfx.plans.placebo import placebo_imputation_error
+    rows = {r["method"]: r for r in placebo_imputation_error(spark, sf_mid).collect()}
+    assert rows["autoencoder"]["n_cells"] == rows["period_mean"]["n_cells"] > 0
+    assert rows["autoencoder"]["rmse"] < rows["period_mean"]["rmse"]

@@ -157,3 +157,27 @@ def test_null_region_encodes_as_zeros(spark):
     eff = E.baseline_effects(valid, stats)
     assert {r["region"] for r in E.att_by(eff, "region").collect()} == {"S"}
     assert E.att_overall(eff).first()["n_cells"] == 3
+
+
+def test_wide_round_trip(tiny):
+    _, _, valid, _, _ = tiny
+    long = P.unpivot_long(P.wide_matrix(valid), ["outcomes", "mask"])
+    got = sorted((r["unit_id"], r["time"], r["outcomes"], r["mask"]) for r in long.collect())
+    want = sorted((r["unit_id"], r["time"], r["outcome"], r["mask"]) for r in P.with_treatment(valid).collect())
+    assert got == want
+
+
+def test_csv_round_trip(spark, tmp_path):
+    """Panel rows written as a headed CSV folder read back unchanged; a NaN
+    outcome comes back as NULL."""
+    from panelfx.sources.sinks import write_csv_folder
+    from panelfx.sources.tables import read_panel_csv
+    rows = tiny_rows()
+    rows[0] = (rows[0][0], rows[0][1], float("nan")) + rows[0][3:]
+    df = spark.createDataFrame(rows, PANEL_SCHEMA)
+    path = str(tmp_path / "panel_csv")
+    write_csv_folder(df, path)
+    back = read_panel_csv(spark, path)
+    got = sorted(tuple(r) for r in back.collect())
+    want = sorted(tuple(None if (isinstance(v, float) and v != v) else v for v in r) for r in rows)
+    assert got == want
