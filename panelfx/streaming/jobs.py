@@ -12,7 +12,9 @@ transaction exactly once:
   the state shuffle, so the very hot customer costs one row per task.
 
 Both gold streams run in update mode and upsert their changed rows into a
-batch-partitioned log; readers take the latest row per key.
+batch-partitioned log; readers take the latest row per key. A second hourly
+query in append mode writes each window once, when the watermark has passed
+it, through the exactly-once file sink.
 Every query keeps its progress in its own checkpoint folder and can be
 stopped and started again at any point.
 """
@@ -122,20 +124,39 @@ def _upsert_log(table: str, columns: list[str]):
     return run
 
 
+def _hourly_counts(spark: SparkSession, silver: str) -> DataFrame:
+    s = read_stream_table(spark, silver, TXN_SCHEMA)
+    return (s.withWatermark("ts", LATENESS)
+            .groupBy(F.window("ts", "1 hour"))
+            .agg(F.count(F.lit(1)).alias("n"),
+                 F.sum(F.when(F.col("fraud") == 1, 1).otherwise(0)).cast("bigint").alias("n_fraud"),
+                 F.sum("amount").alias("total_amount"))
+            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+                    "n", "n_fraud", "total_amount"))
+
+
 def start_hourly_fraud(spark: SparkSession, silver: str, table: str, checkpoint: str,
                        available_now: bool = False) -> StreamingQuery:
-    s = read_stream_table(spark, silver, TXN_SCHEMA)
-    agg = (s.withWatermark("ts", LATENESS)
-           .groupBy(F.window("ts", "1 hour"))
-           .agg(F.count(F.lit(1)).alias("n"),
-                F.sum(F.when(F.col("fraud") == 1, 1).otherwise(0)).cast("bigint").alias("n_fraud"),
-                F.sum("amount").alias("total_amount"))
-           .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                   "n", "n_fraud", "total_amount"))
-    w = agg.writeStream.outputMode("update").foreachBatch(_upsert_log(table, [f.name for f in HOURLY_SCHEMA]))
+    """Running hourly totals: every micro-batch upserts the windows it changed."""
+    w = _hourly_counts(spark, silver).writeStream.outputMode("update").foreachBatch(
+        _upsert_log(table, [f.name for f in HOURLY_SCHEMA]))
     return _start(w, checkpoint, available_now)
 
 
+def start_hourly_fraud_final(spark: SparkSession, silver: str, table: str, checkpoint: str,
+                             available_now: bool = False) -> StreamingQuery:
+    """Final hourly rows: a window is written once, when the watermark (the
+    latest event time less the four-day allowance) has passed its end, by
+    the exactly-once file sink."""
+    agg = _hourly_counts(spark, silver).withColumn("rate", F.col("n_fraud") / F.col("n"))
+    w = agg.writeStream.outputMode("append").format("parquet").option("path", table)
+    return _start(w, checkpoint, available_now)
+
+
+def read_hourly_final(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table)
+
+
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
     latest = latest_by_key(read_batches(spark, table, HOURLY_SCHEMA), ["window_start"])
     return latest.select("window_start", "window_end", "n", "n_fraud", (F.col("n_fraud") / F.col("n")).alias("rate"),
