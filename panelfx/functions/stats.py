@@ -199,15 +199,15 @@ def rank_sums(df: DataFrame, order_col: str, sum_cols: list[str], n_buckets: int
         return g.select(order_col, *sum_cols, *[F.lit(0).cast("bigint").alias(f"below_{c}") for c in sum_cols])
     k = max(1, min(n_buckets, n_distinct // 1000))
     if k > 1:
+        from pyspark.ml.feature import Bucketizer
         qs = [i / k for i in range(1, k)]
         cuts = g.agg(F.percentile_approx(order_col, qs, 10 * k).alias("q")).first()["q"]
-        cuts = sorted(set(float(c) for c in cuts))
-        bucket = F.lit(0)
-        for c in cuts:
-            bucket = bucket + (F.col(order_col) >= F.lit(c)).cast("int")
+        splits = [-float("inf"), *sorted(set(float(c) for c in cuts)), float("inf")]
+        g = Bucketizer(splits=splits, inputCol="__order", outputCol="__bucket").transform(
+            g.withColumn("__order", F.col(order_col).cast("double")))
+        g = g.withColumn("bucket", F.col("__bucket").cast("int")).drop("__order", "__bucket")
     else:
-        bucket = F.lit(0)
-    g = g.withColumn("bucket", bucket)
+        g = g.withColumn("bucket", F.lit(0))
     totals = g.groupBy("bucket").agg(*[F.sum(c).alias(f"tot_{c}") for c in sum_cols])
     # One row per bucket (at most n_buckets): broadcast the running offsets.
     wb = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
