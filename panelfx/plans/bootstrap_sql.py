@@ -58,3 +58,16 @@ BOOTSTRAP_BASELINE_INTERVALS = DRAWS_CTE + """
 SELECT g.dimension, g.level, q.lo, q.hi, coalesce(q.n_reps, 0) AS n_reps
 FROM groups g LEFT JOIN q ON q.dimension = g.dimension AND q.level IS NOT DISTINCT FROM g.level
 """
+
+BOOTSTRAP_BASELINE_EVENT_TIME_INTERVALS = DRAWS_CTE + """
+, ev AS (
+  SELECT d.rep, v.event_time, v.outcome - coalesce(s.mean, 0.0) AS tau
+  FROM draws d JOIN vt v USING (unit_id) LEFT JOIN rstats s ON s.rep = d.rep AND s.time = v.time
+  WHERE v.treated_post AND v.event_time >= 0
+), est_ev AS (SELECT rep, event_time, avg(tau) AS att FROM ev GROUP BY rep, event_time),
+groups AS (SELECT DISTINCT event_time FROM vt WHERE treated_post AND event_time >= 0)
+SELECT 'event_time' AS dimension, CAST(g.event_time AS VARCHAR) AS level,
+       quantile_cont(e.att, 0.025) AS lo, quantile_cont(e.att, 0.975) AS hi, count(e.att) AS n_reps
+FROM groups g LEFT JOIN est_ev e ON e.event_time = g.event_time
+GROUP BY g.event_time
+"""
