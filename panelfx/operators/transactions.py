@@ -238,24 +238,27 @@ def fraud_rate_breakdowns(clean: DataFrame, dims: list[str] | None = None) -> Da
 
 
 def correlation_matrix(clean: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Pairwise-complete Pearson r for every pair (a before b), in one pass."""
+    """Pairwise-complete Pearson r for every pair (a before b).
+
+    Each row is exploded into its complete pairs and aggregated by pair id:
+    partial aggregation leaves one row per pair and task, and the plan stays
+    small whatever the number of pairs (one aggregate with four moments per
+    pair would not)."""
     cols = cols or CORRELATION_COLUMNS
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        aggs += [F.count_if(both).alias(f"n{i}"), F.corr(x, y).alias(f"r{i}"),
-                 F.var_pop(x).alias(f"vx{i}"), F.var_pop(y).alias(f"vy{i}")]
-    wide = clean.agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        ok = (F.col(f"n{i}") >= 2) & (F.col(f"vx{i}") > 0) & (F.col(f"vy{i}") > 0)
-        r = F.greatest(F.least(F.col(f"r{i}"), F.lit(1.0)), F.lit(-1.0))
-        rows.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n{i}").alias("n"),
-                             F.when(ok, r).alias("r")))
-    return wide.select(F.explode(F.array(*rows)).alias("e")).select("e.*")
+    spark = clean.sparkSession
+    long = clean.select(F.explode(F.array(*[
+        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
+               F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")))
+        for k, (a, b) in enumerate(pairs)])).alias("e")).where(F.col("e").isNotNull()).select("e.*")
+    g = long.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
+                                 F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
+    # One row per pair (a number fixed by the column list): broadcast.
+    grid = spark.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, a string, b string")
+    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
+    r = F.greatest(F.least(F.col("r"), F.lit(1.0)), F.lit(-1.0))
+    return (F.broadcast(grid).join(g, "pair", "left")
+            .select("a", "b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.when(ok, r).alias("r")))
 
 
 def fraud_rate_by_customer(clean: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ WITH cells AS (
          productivity_index, credit_score FROM valid
 ), pstats AS (
   SELECT p.time,
-         coalesce(count(v.outcome) FILTER (WHERE NOT v.treated_post), 0) AS n_observed,
+         CAST(coalesce(count(v.outcome) FILTER (WHERE NOT v.treated_post), 0) AS BIGINT) AS n_observed,
          coalesce(avg(v.outcome) FILTER (WHERE NOT v.treated_post), 0.0) AS mean,
          CASE WHEN coalesce(stddev_pop(v.outcome) FILTER (WHERE NOT v.treated_post), 0.0) <= 1e-6 THEN 1.0
               ELSE stddev_pop(v.outcome) FILTER (WHERE NOT v.treated_post) END AS std
@@ -176,7 +176,7 @@ MASKED_LOSS_OF_BASELINE = VALID_PANEL_CTE + """
   FROM vt JOIN pstats s ON s.time = vt.time
 )
 SELECT coalesce(sum(mask * z * z), 0.0) / (coalesce(sum(mask), 0) + 1e-8) AS loss,
-       coalesce(sum(mask), 0) AS n_observed_cells
+       CAST(coalesce(sum(mask), 0) AS BIGINT) AS n_observed_cells
 FROM so
 """
 
