@@ -263,6 +263,31 @@ class MaskedAutoencoder:
         return still
 
 
+def epoch_batches(features: DataFrame, epoch: int, config: TrainConfig | None = None,
+                  order_col: str = "unit_id", key: tuple = (0,)) -> DataFrame:
+    """The batch every row falls in during ``epoch`` of a single-model fit:
+    (order_col, shard, batch). Rows are sharded and shuffled exactly as the
+    training tasks do it (shard by hash, rows ordered by ``order_col``, a
+    seeded permutation per epoch); the last batch of a shard may be short."""
+    cfg = config or TrainConfig()
+    n = features.count()
+    n_shards = max(1, math.ceil(n / cfg.rows_per_shard))
+    shard = F.pmod(F.xxhash64(F.col(order_col)), F.lit(n_shards)).cast("int") if n_shards > 1 else F.lit(0)
+    fields = [features.schema[order_col], T.StructField("shard", T.IntegerType()), T.StructField("batch", T.IntegerType())]
+
+    def assign(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order_col, kind="mergesort").reset_index(drop=True)
+        s = int(pdf["shard"].iloc[0])
+        rng = np.random.default_rng(seed_for(cfg.seed, "epoch", *key, s, epoch))
+        order = rng.permutation(len(pdf))
+        batch = np.empty(len(pdf), dtype=np.int32)
+        batch[order] = np.arange(len(pdf)) // cfg.batch_size
+        return pd.DataFrame({order_col: pdf[order_col], "shard": s, "batch": batch})
+
+    return (features.select(order_col).withColumn("shard", shard)
+            .groupBy("shard").applyInPandas(assign, T.StructType(fields)))
+
+
 def predict(features: DataFrame, models: dict[tuple, AutoencoderModel], keys: list[str] | None = None,
             id_cols: list[str] | None = None) -> DataFrame:
     """Network output per row (z_hat as array<double>), computed in Arrow

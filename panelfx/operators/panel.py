@@ -136,6 +136,11 @@ def with_treatment(panel: DataFrame) -> DataFrame:
     return panel.withColumn("treated_post", tp).withColumn("mask", F.when(tp, 0).otherwise(1))
 
 
+def sort_panel(panel: DataFrame) -> DataFrame:
+    """Ascending by unit, then period (for presentation and exports)."""
+    return panel.orderBy("unit_id", "time")
+
+
 def unit_table(valid: DataFrame) -> DataFrame:
     """One row of time-invariant attributes per valid unit, as stored."""
     return valid.groupBy("unit_id").agg(*[F.first(c).alias(c) for c in UNIT_ATTRIBUTES])

@@ -84,3 +84,24 @@ def test_placebo_cells_imputed_better_than_period_mean(spark, sf_mid):
     rows = {r["method"]: r for r in placebo_imputation_error(spark, sf_mid).collect()}
     assert rows["autoencoder"]["n_cells"] == rows["period_mean"]["n_cells"] > 0
     assert rows["autoencoder"]["rmse"] < rows["period_mean"]["rmse"]
+
+
+def test_epoch_batches_cover_each_unit_once(spark, sf_small):
+    from panelfx.operators import features as FT
+    from panelfx.operators.autoencoder import TrainConfig, epoch_batches
+    from panelfx.plans.panel_jobs import baseline_inputs
+    valid, stats = baseline_inputs(spark, sf_small)
+    feats = FT.unit_feature_vectors(valid, stats, FT.fit_frozen_stats(P.unit_table(valid)))
+    n = feats.count()
+    for epoch in (1, 2):
+        b = epoch_batches(feats, epoch).toPandas()
+        assert len(b) == n and b["unit_id"].is_unique
+        sizes = b.groupby("batch").size()
+        assert (sizes[:-1] == 32).all() and 0 < sizes.iloc[-1] <= 32
+    e1 = epoch_batches(feats, 1).toPandas().set_index("unit_id")["batch"]
+    e2 = epoch_batches(feats, 2).toPandas().set_index("unit_id")["batch"]
+    assert (e1 != e2.reindex(e1.index)).any()
+    again = epoch_batches(feats.repartition(3), 1).toPandas().set_index("unit_id")["batch"]
+    assert (again.reindex(e1.index) == e1).all()
+    sharded = epoch_batches(feats, 1, TrainConfig(rows_per_shard=30)).toPandas()
+    assert 1 < sharded["shard"].nunique() <= -(-n // 30) and len(sharded) == n
