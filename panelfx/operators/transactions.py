@@ -28,6 +28,8 @@ BREAKDOWN_DIMS = ["merchant_type", "channel", "region", "income_band", "hour", "
 CORRELATION_COLUMNS = ["age", "tenure", "past_txn_count", "amount", "hour", "day_of_week", "is_foreign",
                        "card_present", "high_risk_merchant", "is_night", "is_weekend", "risk_score", "fraud"]
 SPLIT_SEED = 42
+# Vocabularies are applied as literal maps; refuse sizes that would not fit.
+MAX_LEVELS = 10_000
 TEST_SHARE = 0.2
 
 
@@ -125,13 +127,16 @@ def categorical_vocab(clean: DataFrame, dims: list[str] | None = None) -> dict[s
     dims = dims or CATEGORICAL_DIMS
     stacked = clean.select(F.explode(F.array(*[
         F.struct(F.lit(d).alias("d"), F.col(d).alias("v")) for d in dims])).alias("e")).select("e.*")
-    rows = stacked.where(F.col("v").isNotNull()).distinct().collect()
+    # At most MAX_LEVELS + 1 levels per dimension ever reach the driver.
+    ranked = stacked.where(F.col("v").isNotNull()).distinct().withColumn(
+        "k", F.row_number().over(Window.partitionBy("d").orderBy("v")))
+    rows = ranked.where(F.col("k") <= MAX_LEVELS + 1).collect()
     vocab = {d: [] for d in dims}
     for r in rows:
         vocab[r["d"]].append(r["v"])
     for d in dims:
         vocab[d].sort()
-        if len(vocab[d]) > 10_000:
+        if len(vocab[d]) > MAX_LEVELS:
             raise ValueError(f"{d} has too many levels to encode")
     return vocab
 

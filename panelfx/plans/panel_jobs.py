@@ -43,7 +43,8 @@ def baseline_effects_frame(spark: SparkSession, folder: str) -> tuple[DataFrame,
 
 def panel_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per-unit validity report; the invalid units are written as a side table."""
-    report = P.validation_report(load_cells(spark, folder)).drop("min_time", "max_time")
+    report = (P.validation_report(load_cells(spark, folder)).drop("min_time", "max_time")
+              .persist(StorageLevel.MEMORY_AND_DISK))
     out = work_dir(spark, "panel_validation_report")
     report.where(~F.col("valid")).write.mode("overwrite").parquet(f"{out}/invalid_units")
     return report

@@ -62,8 +62,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; jobs need a shared folder for "
             "durable intermediate results on a cluster")
     value = tempfile.mkdtemp(prefix="panelfx-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", value)
     spark.sparkContext.setCheckpointDir(value)
+    try:
+        spark.conf.set("spark.checkpoint.dir", value)
+    except Exception:
+        pass  # some sessions refuse runtime changes of core settings; the context holds it
     return value
 
 

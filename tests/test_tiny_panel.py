@@ -14,7 +14,8 @@ from panelfx.operators import features as FT
 from panelfx.operators import panel as P
 from panelfx.sources.tables import PANEL_SCHEMA
 
-# unit, region, sector, digital_index, treat_time, outcomes for t = 1, 2, 3
+# A panel made up for the test: unit, region, sector, digital_index,
+# treat_time, outcomes for t = 1, 2, 3.
 UNITS = [
     (1, "N", "A", 0.1, None, [10, 12, 14]),
     (2, "S", "B", 0.3, None, [14, 16, 14]),
