@@ -4,7 +4,7 @@
 buffering a whole column in one task: an approximate pass brackets each
 needed rank, one pass counts the values below each bracket, and only the
 values inside the brackets (a size bounded by the sketch accuracy, with ties
-collapsed into counts) reach the driver.
+collapsed into counts) reach Spark's driver.
 
 ``rank_sums`` gives, for every distinct value of an ordered column, the
 totals of all strictly smaller values. It splits the distinct values into

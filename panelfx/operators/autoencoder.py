@@ -13,12 +13,12 @@ Adam steps on batches of ``batch_size`` rows in NumPy. Then:
   stopping, which is exactly sequential mini-batch Adam;
 * a key with several shards runs one epoch per round; Spark averages the
   shards' parameters and Adam moments weighted by rows (local updates with
-  parameter averaging), pools the batch losses, and the driver applies
+  parameter averaging), pools the batch losses, and Spark's driver applies
   early stopping to the pooled loss.
 
 The number of shards follows from the row count per key and
 ``rows_per_shard``, not from the cluster, so results do not depend on it.
-Only parameters (a few thousand floats per key) reach the driver.
+Only parameters (a few thousand floats per key) reach Spark's driver.
 """
 
 from __future__ import annotations
@@ -236,7 +236,7 @@ class MaskedAutoencoder:
 
     def _average_round(self, rounds, keys, state, stoppers, histories, finals, active):
         """Row-weighted mean of shard parameters and moments, pooled loss,
-        and early stopping on the driver for multi-shard keys."""
+        and early stopping on Spark's driver for multi-shard keys."""
         from pyspark.ml.functions import array_to_vector
         from pyspark.ml.stat import Summarizer
         cfg = self.config

@@ -127,7 +127,7 @@ def categorical_vocab(clean: DataFrame, dims: list[str] | None = None) -> dict[s
     dims = dims or CATEGORICAL_DIMS
     stacked = clean.select(F.explode(F.array(*[
         F.struct(F.lit(d).alias("d"), F.col(d).alias("v")) for d in dims])).alias("e")).select("e.*")
-    # At most MAX_LEVELS + 1 levels per dimension ever reach the driver.
+    # At most MAX_LEVELS + 1 levels per dimension ever reach Spark's driver.
     ranked = stacked.where(F.col("v").isNotNull()).distinct().withColumn(
         "k", F.row_number().over(Window.partitionBy("d").orderBy("v")))
     rows = ranked.where(F.col("k") <= MAX_LEVELS + 1).collect()
