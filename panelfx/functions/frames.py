@@ -19,12 +19,6 @@ def one_row(*parts: DataFrame) -> DataFrame:
     return unioned.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def stack_rows(df: DataFrame, id_cols: list[str], name_col: str, value_cols: list[str],
-               value_name: str) -> DataFrame:
-    """Unpivot ``value_cols`` into (name_col, value_name) rows."""
-    return df.unpivot(id_cols, value_cols, name_col, value_name)
-
-
 def partition_labels(spark, n: int) -> list[int]:
     """n integers, the i-th of which ``repartition(n, col)`` sends to
     partition i (Spark hash-partitions by pmod(murmur3 hash, n)). Labelling

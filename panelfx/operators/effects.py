@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelfx.functions.frames import one_row
 from panelfx.functions.stats import exact_median
 from panelfx.operators.features import attach_period_stats
 from panelfx.operators.panel import with_treatment
@@ -53,11 +52,6 @@ def att_by(effects: DataFrame, col: str) -> DataFrame:
     return t.groupBy(col).agg(F.avg("tau").alias("att"), F.count(F.lit(1)).alias("n_cells"))
 
 
-def unit_digital(effects: DataFrame) -> DataFrame:
-    """One digital_index per unit of the effects table."""
-    return effects.groupBy("unit_id").agg(F.first("digital_index").alias("digital_index"))
-
-
 def side_expr(median: float | None, col: str = "digital_index") -> Column:
     """'high' strictly above the median, 'low' at or below; NULL otherwise."""
     if median is None:
@@ -149,7 +143,3 @@ def counterfactual_paths(effects: DataFrame, chosen: DataFrame) -> DataFrame:
     top-k result of at most k rows, so it is broadcast for the semi join."""
     return (effects.join(F.broadcast(chosen), "unit_id", "left_semi")
             .select("unit_id", "time", "outcome", "pred0", "treat_time"))
-
-
-def combine(*parts: DataFrame) -> DataFrame:
-    return one_row(*parts)

@@ -56,11 +56,6 @@ class FrozenStats:
     def from_json(d: dict) -> "FrozenStats":
         return FrozenStats(d["levels"], d["cov_mean"], d["cov_scale"], d["periods"])
 
-    @property
-    def input_width(self) -> int:
-        return 2 * len(self.periods) + sum(len(v) for v in self.levels.values()) + len(COVARIATES)
-
-
 def collect_levels(vocab: DataFrame, dims: list[str] | None = None) -> dict[str, list[str]]:
     dims = dims or CATEGORY_COLUMNS
     rows = vocab.where(F.col("position") <= MAX_LEVELS + 1).select("dimension", "level", "position").collect()
@@ -237,7 +232,3 @@ def masked_loss(df: DataFrame, actual: str = "z", predicted: Column | None = Non
     return agg.select(
         (F.coalesce(F.col("num"), F.lit(0.0)) / (F.coalesce(F.col("den"), F.lit(0)) + F.lit(1e-8))).alias("loss"),
         F.coalesce(F.col("den"), F.lit(0)).cast("bigint").alias("n_observed_cells"))
-
-
-def session_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfx.functions.frames import one_row
-from panelfx.sources.tables import COVARIATES, PANEL_COLUMNS, UNIT_ATTRIBUTES
+from panelfx.sources.tables import PANEL_COLUMNS, UNIT_ATTRIBUTES
 
 FIRST_PERIOD = 1
 LAST_PERIOD = 24
@@ -184,7 +184,3 @@ def shape_summary(cells: DataFrame, valid: DataFrame) -> DataFrame:
     return one_row(n_input, units, periods).select(
         "n_units_input", "n_units", "n_periods", "ever_treated_share",
         "n_treated_cells", "n_treated_units")
-
-
-def covariate_columns() -> list[str]:
-    return list(COVARIATES)

@@ -4,10 +4,8 @@ the model for the panel in a folder of tables and returns one result."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelfx.operators import effects as E
-from panelfx.operators import panel as P
 from panelfx.plans import effects_fit as EF
 from panelfx.session import work_dir
 from panelfx.sources.tables import table_path
@@ -50,7 +48,3 @@ def effect_labels_export(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{out}/labels_csv"
     write_csv_folder(labels, path)
     return (spark.read.schema("unit_id bigint, tau_i double, H_i int").option("header", True).csv(path))
-
-
-def valid_units_of(spark: SparkSession, fit: EF.EffectsFit) -> DataFrame:
-    return P.unit_table(fit.valid).select("unit_id", F.col("digital_index"))

@@ -46,10 +46,6 @@ def _int_value(f: Column, loose: bool) -> Column:
     return F.regexp_extract(f, r"^([+-]?[0-9]+)", 1).try_cast("bigint") if loose else f.try_cast("bigint")
 
 
-def _check(ok: Column, reason: str, value: Column, name: str):
-    return ok, reason, value.alias(name)
-
-
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     expr = None
     for ok, reason in reversed(checks):

@@ -8,7 +8,3 @@ from pyspark.sql import DataFrame
 def write_csv_folder(df: DataFrame, path: str) -> None:
     """A headed CSV folder (one file per partition), replacing earlier output."""
     df.write.mode("overwrite").option("header", True).csv(path)
-
-
-def write_table(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)

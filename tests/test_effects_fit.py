@@ -4,7 +4,6 @@ training history, no leakage of treated outcomes, stable scoring."""
 from __future__ import annotations
 
 import math
-import os
 
 import pytest
 from pyspark.sql import functions as F

@@ -3,8 +3,6 @@ period-mean counterfactual (all numbers worked out by hand)."""
 
 from __future__ import annotations
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 

@@ -3,8 +3,6 @@ quality bars."""
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
