@@ -163,11 +163,12 @@ class MaskedAutoencoder:
         spark = features.sparkSession
         ship_package(spark)
         cfg = self.config
-        first = features.select("x", "y").first()
-        if first is None:
+        per_key = features.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.max(F.size("x")).alias("dx"),
+                                              F.max(F.size("y")).alias("dy")).collect()
+        if not per_key:
             raise ValueError("no training rows")
-        sizes = [len(first["x"]), *cfg.hidden, len(first["y"])]
-        counts = {_key_tuple(r, keys): r["n"] for r in features.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).collect()}
+        counts = {_key_tuple(r, keys): r["n"] for r in per_key}
+        sizes = [int(per_key[0]["dx"]), *cfg.hidden, int(per_key[0]["dy"])]
         n_shards = max(1, math.ceil(max(counts.values()) / cfg.rows_per_shard))
         local = n_shards == 1
         shard_expr = F.pmod(F.xxhash64(F.col(order_col)), F.lit(n_shards)).cast("int") if n_shards > 1 else F.lit(0)
