@@ -70,7 +70,9 @@ def quality_report(txns: DataFrame) -> DataFrame:
         F.count_if(F.col("amount") == 0).alias("zero_amount"),
         F.count_if(not_canon).alias("text_not_canonical"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in TXN_COLUMNS])
-    per_id = (txns.groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    # Hash by txn_id once: the distinct-row and the per-id aggregates both
+    # reuse that partitioning, so the landed rows are shuffled a single time.
+    per_id = (txns.repartition("txn_id").groupBy(*TXN_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
               .groupBy("txn_id").agg(F.count(F.lit(1)).alias("versions")))
     ids = per_id.agg(
         F.sum("versions").alias("distinct_rows"),
