@@ -198,17 +198,16 @@ def standardized_outcomes(valid: DataFrame, stats: DataFrame) -> DataFrame:
         "mask")
 
 
-def unit_feature_vectors(valid: DataFrame, stats: DataFrame, frozen: FrozenStats,
-                         keys: list[str] | None = None, std_cells: DataFrame | None = None) -> DataFrame:
-    """Per unit (and extra keys): x, y and mask as float32 arrays.
+def unit_feature_vectors(valid: DataFrame, stats: DataFrame, frozen: FrozenStats) -> DataFrame:
+    """Per unit: x, y and mask as float32 arrays.
 
     x = z_input by period, mask by period, region indicators, sector
     indicators, scaled covariates. Every valid unit has every period, so the
-    per-unit list has a fixed length and is sorted by period.
+    per-unit list has a fixed length and is sorted by period. Both sides of
+    the join are grouped by unit from the same unit-partitioned panel.
     """
-    keys = keys or []
-    std = std_cells if std_cells is not None else standardized_outcomes(valid, stats)
-    seq = std.groupBy(*keys, "unit_id").agg(
+    std = standardized_outcomes(valid, stats)
+    seq = std.groupBy("unit_id").agg(
         F.sort_array(F.collect_list(F.struct("time", "z", "z_input", "mask"))).alias("cells"))
     units = valid.groupBy("unit_id").agg(*[F.first(c).alias(c) for c in CATEGORY_COLUMNS + COVARIATES])
     cov = F.array(*[(F.col(c) - F.lit(frozen.cov_mean[c])) / F.lit(frozen.cov_scale[c]) for c in COVARIATES])
@@ -218,7 +217,7 @@ def unit_feature_vectors(valid: DataFrame, stats: DataFrame, frozen: FrozenStats
                  F.transform("cells", lambda c: c["mask"].cast("double")),
                  F.col("static"))
     return joined.select(
-        *keys, "unit_id",
+        "unit_id",
         x.cast("array<float>").alias("x"),
         F.transform("cells", lambda c: c["z"]).cast("array<float>").alias("y"),
         F.transform("cells", lambda c: c["mask"]).cast("array<float>").alias("mask"))
