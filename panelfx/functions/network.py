@@ -146,10 +146,11 @@ def run_epoch(params, adam: AdamState, cfg: AdamConfig, x, y, mask, batch_size:
     b1, b2 = cfg.beta1, cfg.beta2
     n = x.shape[0]
     order = rng.permutation(n)
+    # One gather per epoch; batches are then contiguous slices.
+    xs, ys, ms = x[order], y[order], mask[order]
     total, batches = 0.0, 0
     for start in range(0, n, batch_size):
-        idx = order[start:start + batch_size]
-        xb, yb, mb = x[idx], y[idx], mask[idx]
+        xb, yb, mb = xs[start:start + batch_size], ys[start:start + batch_size], ms[start:start + batch_size]
         acts = [xb]
         h = xb
         for i in range(n_layers):
