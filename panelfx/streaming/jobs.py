@@ -12,7 +12,8 @@ transaction exactly once:
   the state shuffle, so the very hot customer costs one row per task.
 
 Both gold streams run in update mode and upsert their changed rows into a
-batch-partitioned log; readers take the latest row per key. A second hourly
+batch-partitioned log; readers take the latest row per key, from the newest
+snapshot (``feed.compact_upsert_log``) plus later batches. A second hourly
 query in append mode writes each window once, when the watermark has passed
 it, through the exactly-once file sink.
 Every query keeps its progress in its own checkpoint folder and can be
@@ -28,7 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from panelfx.operators.txn_models import logistic_probability
 from panelfx.sources.tables import TXN_SCHEMA
-from panelfx.streaming.feed import latest_by_key, read_batches, read_stream_table, write_batch
+from panelfx.streaming.feed import read_batches, read_stream_table, read_upsert_log, write_batch
 from panelfx.streaming.first_arrival import first_arrival_writer
 
 LATENESS = "4 days"
@@ -158,7 +159,7 @@ def read_hourly_final(spark: SparkSession, table: str) -> DataFrame:
 
 
 def read_hourly(spark: SparkSession, table: str) -> DataFrame:
-    latest = latest_by_key(read_batches(spark, table, HOURLY_SCHEMA), ["window_start"])
+    latest = read_upsert_log(spark, table, HOURLY_SCHEMA, ["window_start"])
     return latest.select("window_start", "window_end", "n", "n_fraud", (F.col("n_fraud") / F.col("n")).alias("rate"),
                          "total_amount")
 
@@ -176,6 +177,6 @@ def start_customer_totals(spark: SparkSession, silver: str, table: str, checkpoi
 
 
 def read_customer_totals(spark: SparkSession, table: str) -> DataFrame:
-    latest = latest_by_key(read_batches(spark, table, CUSTOMER_SCHEMA), ["customer_id"])
+    latest = read_upsert_log(spark, table, CUSTOMER_SCHEMA, ["customer_id"])
     return latest.select("customer_id", "n_txns", "n_fraud", (F.col("n_fraud") / F.col("n_txns")).alias("fraud_rate"),
                          "total_amount", "total_loss", "first_ts", "last_ts")
