@@ -42,22 +42,21 @@ def masked_loss(y: np.ndarray, pred: np.ndarray, mask: np.ndarray) -> float:
     return float(np.sum(d * (y - pred), dtype=np.float64) / (np.sum(mask, dtype=np.float64) + LOSS_EPS))
 
 
-def loss_and_grads(params: list[np.ndarray], x: np.ndarray, y: np.ndarray, mask: np.ndarray):
-    """Masked loss of a batch and its gradient for every parameter."""
+def batch_gradients(params: list[np.ndarray], grads: list[np.ndarray], x: np.ndarray, y: np.ndarray,
+                    mask: np.ndarray) -> float:
+    """Masked loss of a batch; its gradient is written into ``grads``."""
+    n_layers = len(params) // 2
     out, acts = forward(params, x, keep=True)
-    denom = np.float32(np.sum(mask, dtype=np.float64) + LOSS_EPS)
+    denom = float(mask.sum(dtype=np.float64)) + LOSS_EPS
     diff = out - y
-    loss = float(np.sum(mask * diff * diff, dtype=np.float64) / denom)
-    g = (2.0 * mask * diff / denom).astype(np.float32)
-    grads = [None] * len(params)
-    n_layers = len(params) // 2
+    md = mask * diff
+    g = md * np.float32(2.0 / denom)
     for i in reversed(range(n_layers)):
-        a_in = acts[i]
-        grads[2 * i] = a_in.T @ g
-        grads[2 * i + 1] = g.sum(axis=0)
+        np.matmul(acts[i].T, g, out=grads[2 * i])
+        g.sum(axis=0, out=grads[2 * i + 1])
         if i > 0:
             g = (g @ params[2 * i].T) * (acts[i] > 0)
-    return loss, grads
+    return float(np.dot(md.ravel().astype(np.float64), diff.ravel())) / denom
 
 
 @dataclass
@@ -81,17 +80,6 @@ class AdamConfig:
     eps: float = 1e-7
 
 
-def adam_step(params: list[np.ndarray], grads: list[np.ndarray], state: AdamState, cfg: AdamConfig) -> None:
-    """In-place Adam update with the bias correction folded into the rate."""
-    state.t += 1
-    t = state.t
-    alpha = cfg.lr * np.sqrt(1.0 - cfg.beta2 ** t) / (1.0 - cfg.beta1 ** t)
-    for p, g, m, v in zip(params, grads, state.m, state.v):
-        m += (g - m) * (1.0 - cfg.beta1)
-        v += (g * g - v) * (1.0 - cfg.beta2)
-        p -= (alpha * m / (np.sqrt(v) + cfg.eps)).astype(np.float32)
-
-
 @dataclass
 class EarlyStopping:
     """Strict-improvement patience on the epoch loss, remembering the best
@@ -142,7 +130,6 @@ def run_epoch(params, adam: AdamState, cfg: AdamConfig, x, y, mask, batch_size:
     flat_g = np.zeros_like(flat_p)
     p_views, g_views = _views(flat_p, shapes), _views(flat_g, shapes)
     tmp = np.empty_like(flat_p)
-    n_layers = len(shapes) // 2
     b1, b2 = cfg.beta1, cfg.beta2
     n = x.shape[0]
     order = rng.permutation(n)
@@ -150,24 +137,8 @@ def run_epoch(params, adam: AdamState, cfg: AdamConfig, x, y, mask, batch_size:
     xs, ys, ms = x[order], y[order], mask[order]
     total, batches = 0.0, 0
     for start in range(0, n, batch_size):
-        xb, yb, mb = xs[start:start + batch_size], ys[start:start + batch_size], ms[start:start + batch_size]
-        acts = [xb]
-        h = xb
-        for i in range(n_layers):
-            h = h @ p_views[2 * i] + p_views[2 * i + 1]
-            if i < n_layers - 1:
-                np.maximum(h, 0.0, out=h)
-            acts.append(h)
-        denom = float(mb.sum(dtype=np.float64)) + LOSS_EPS
-        diff = h - yb
-        md = mb * diff
-        total += float(np.dot(md.ravel().astype(np.float64), diff.ravel())) / denom
-        g = md * np.float32(2.0 / denom)
-        for i in reversed(range(n_layers)):
-            np.matmul(acts[i].T, g, out=g_views[2 * i])
-            g.sum(axis=0, out=g_views[2 * i + 1])
-            if i > 0:
-                g = (g @ p_views[2 * i].T) * (acts[i] > 0)
+        part = slice(start, start + batch_size)
+        total += batch_gradients(p_views, g_views, xs[part], ys[part], ms[part])
         adam.t += 1
         t = adam.t
         alpha = cfg.lr * np.sqrt(1.0 - b2 ** t) / (1.0 - b1 ** t)

@@ -1,10 +1,8 @@
 """Distributed order statistics.
 
-``exact_quantiles`` returns exact, linearly interpolated percentiles without
-buffering a whole column in one task: an approximate pass brackets each
-needed rank, one pass counts the values below each bracket, and only the
-values inside the brackets (a size bounded by the sketch accuracy, with ties
-collapsed into counts) reach Spark's driver.
+``exact_quantiles`` returns exact, linearly interpolated percentiles. It finds
+the rank of every distinct value in Spark and collects only the values at the
+wanted ranks, in the same way for tables of any size.
 
 ``rank_sums`` gives, for every distinct value of an ordered column, the
 totals of all strictly smaller values. It splits the distinct values into
@@ -17,11 +15,12 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of in-bracket values (after collapsing ties) collected per quantile.
-MAX_BRACKET = 200_000
+# Distinct values that one task sorts at a time.
+BUCKET_VALUES = 50_000
 
 
 def _needed_ranks(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
@@ -34,170 +33,42 @@ def _needed_ranks(n: int, probs: list[float]) -> list[tuple[int, int, float]]:
     return out
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: list[float],
-                    max_bracket: int = MAX_BRACKET) -> tuple[int, list[float | None]]:
+def exact_quantiles(df: DataFrame, column: str, probs: list[float]) -> tuple[int, list[float | None]]:
     """(n, values): exact percentiles of the non-NULL values of ``column``,
     the p-th at position p * (n - 1) of the sorted values, interpolated."""
-    v = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    n = v.count()
+    v = df.select(F.col(column).cast("double").alias("v"), F.lit(1).cast("bigint").alias("one"))
+    v = v.where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("v").agg(F.sum("one").alias("one")).persist(StorageLevel.MEMORY_AND_DISK)
+    n = v.agg(F.sum("one")).first()[0] or 0
     if n == 0:
+        v.unpersist()
         return 0, [None] * len(probs)
     needs = _needed_ranks(n, probs)
     ranks = sorted({r for lo, hi, _ in needs for r in (lo, hi)})
-    if n <= max_bracket:
-        groups = v.groupBy("v").agg(F.count(F.lit(1)).alias("c")).orderBy("v").collect()
-        values = _ranks_from_groups(groups, ranks)
-    else:
-        accuracy = int(min(1_000_000, max(10_000, math.ceil(8.0 * n / max_bracket))))
-        eps = 3.0 / accuracy
-        qs = []
-        for r in ranks:
-            q = r / (n - 1)
-            qs += [max(0.0, q - eps), min(1.0, q + eps)]
-        approx = v.agg(F.percentile_approx("v", qs, accuracy).alias("a")).first()["a"]
-        bounds = {r: (approx[2 * i], approx[2 * i + 1]) for i, r in enumerate(ranks)}
-        values = {r: _select_rank(v, r, bounds[r]) for r in ranks}
-    out = []
-    for lo, hi, frac in needs:
-        a, b = values[lo], values[hi]
-        out.append(a + (b - a) * frac if frac else a)
-    return n, out
-
-
-def _ranks_from_groups(groups, ranks: list[int]) -> dict[int, float]:
-    out, acc, i = {}, 0, 0
-    for r in groups:
-        acc += r["c"]
-        while i < len(ranks) and ranks[i] < acc:
-            out[ranks[i]] = float(r["v"])
-            i += 1
-    return out
+    first, end = F.col("below_one"), F.col("below_one") + F.col("one")
+    wanted = F.exists(F.array(*map(F.lit, ranks)), lambda r: (first <= r) & (r < end))
+    found = rank_sums(v, "v", ["one"]).where(wanted).collect()
+    v.unpersist()
+    values = {r: next(x["v"] for x in found if x["below_one"] <= r < x["below_one"] + x["one"]) for r in ranks}
+    return n, [values[lo] + (values[hi] - values[lo]) * frac if frac else values[lo] for lo, hi, frac in needs]
 
 
-def _select_rank(v: DataFrame, rank: int, bracket: tuple[float | None, float | None]) -> float:
-    lo, hi = bracket
-    while True:
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("v") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("v") <= F.lit(hi))
-        below = 0
-        if lo is not None:
-            below = v.where(F.col("v") < F.lit(lo)).count()
-        groups = (v.where(cond).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-                  .orderBy("v").limit(MAX_BRACKET + 1).collect())
-        inside = sum(r["c"] for r in groups)
-        if below <= rank < below + inside and len(groups) <= MAX_BRACKET:
-            acc = below
-            for r in groups:
-                acc += r["c"]
-                if rank < acc:
-                    return float(r["v"])
-        # The sketch missed (or the bracket is too wide): widen on the failing side.
-        if rank < below:
-            lo = None
-        elif rank >= below + inside:
-            hi = None
-        else:
-            raise RuntimeError("quantile bracket holds too many distinct values")
-
-
-def exact_quantiles_multi(df: DataFrame, spec: dict[str, list[float]],
-                          max_bracket: int = MAX_BRACKET) -> dict[str, tuple[int, list[float | None]]]:
-    """``exact_quantiles`` for several columns at once, in a fixed number of
-    passes: counts; sketches for the large columns; values below each
-    bracket; and the grouped values inside the brackets (or whole small
-    columns). Returns {column: (n, values)}."""
-    cols = list(spec)
-    valid = {c: F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in cols}
-    counts = df.agg(*[F.count_if(valid[c]).alias(f"n{i}") for i, c in enumerate(cols)]).first()
-    n = {c: int(counts[f"n{i}"]) for i, c in enumerate(cols)}
-    needs = {c: _needed_ranks(n[c], spec[c]) for c in cols if n[c] > 0}
-    ranks = {c: sorted({r for lo, hi, _ in needs[c] for r in (lo, hi)}) for c in needs}
-    small = [c for c in needs if n[c] <= max_bracket]
-    large = [c for c in needs if n[c] > max_bracket]
-    bounds: dict[tuple[str, int], tuple[float | None, float | None]] = {}
-    if large:
-        aggs = []
-        for i, c in enumerate(large):
-            accuracy = int(min(1_000_000, max(10_000, math.ceil(8.0 * n[c] / max_bracket))))
-            eps = 3.0 / accuracy
-            qs = []
-            for r in ranks[c]:
-                q = r / (n[c] - 1)
-                qs += [max(0.0, q - eps), min(1.0, q + eps)]
-            aggs.append(F.percentile_approx(F.when(valid[c], F.col(c).cast("double")), qs, accuracy).alias(f"a{i}"))
-        approx = df.agg(*aggs).first()
-        for i, c in enumerate(large):
-            for j, r in enumerate(ranks[c]):
-                bounds[(c, r)] = (approx[f"a{i}"][2 * j], approx[f"a{i}"][2 * j + 1])
-    below = {}
-    if bounds:
-        keys = list(bounds)
-        b = df.agg(*[F.count_if(valid[c] & (F.col(c).cast("double") < F.lit(bounds[(c, r)][0]))).alias(f"b{k}")
-                     for k, (c, r) in enumerate(keys)]).first()
-        below = {key: int(b[f"b{k}"]) for k, key in enumerate(keys)}
-    parts = []
-    for i, c in enumerate(needs):
-        v = F.col(c).cast("double")
-        if c in small:
-            parts.append(F.when(valid[c], F.struct(F.lit(i).alias("ci"), F.lit(-1).alias("r"), v.alias("v"))))
-        else:
-            for r in ranks[c]:
-                lo, hi = bounds[(c, r)]
-                parts.append(F.when(valid[c] & (v >= F.lit(lo)) & (v <= F.lit(hi)),
-                                    F.struct(F.lit(i).alias("ci"), F.lit(r).alias("r"), v.alias("v"))))
-    grouped: dict[tuple[int, int], list] = {}
-    if parts:
-        rows = (df.select(F.explode(F.array(*parts)).alias("e")).where(F.col("e").isNotNull()).select("e.*")
-                .groupBy("ci", "r", "v").agg(F.count(F.lit(1)).alias("c")).collect())
-        for row in sorted(rows, key=lambda x: (x["ci"], x["r"], x["v"])):
-            grouped.setdefault((row["ci"], row["r"]), []).append(row)
-    out: dict[str, tuple[int, list[float | None]]] = {}
-    for i, c in enumerate(cols):
-        if n[c] == 0:
-            out[c] = (0, [None] * len(spec[c]))
-            continue
-        if c in small:
-            values = _ranks_from_groups(grouped.get((i, -1), []), ranks[c])
-        else:
-            values = {}
-            for r in ranks[c]:
-                g = grouped.get((i, r), [])
-                acc = below[(c, r)]
-                found = None
-                if acc <= r < acc + sum(x["c"] for x in g):
-                    for x in g:
-                        acc += x["c"]
-                        if r < acc:
-                            found = float(x["v"])
-                            break
-                if found is None:
-                    vdf = df.select(F.col(c).cast("double").alias("v")).where(
-                        F.col("v").isNotNull() & ~F.isnan("v"))
-                    found = _select_rank(vdf, r, bounds[(c, r)])
-                values[r] = found
-        res = []
-        for lo, hi, frac in needs[c]:
-            a, b2 = values[lo], values[hi]
-            res.append(a + (b2 - a) * frac if frac else a)
-        out[c] = (n[c], res)
-    return out
+def exact_quantiles_multi(df: DataFrame, spec: dict[str, list[float]]) -> dict[str, tuple[int, list[float | None]]]:
+    """``exact_quantiles`` for several columns: {column: (n, values)}."""
+    return {column: exact_quantiles(df, column, probs) for column, probs in spec.items()}
 
 
 def exact_median(df: DataFrame, column: str) -> float | None:
     return exact_quantiles(df, column, [0.5])[1][0]
 
 
-def rank_sums(df: DataFrame, order_col: str, sum_cols: list[str], n_buckets: int = 1000) -> DataFrame:
+def rank_sums(df: DataFrame, order_col: str, sum_cols: list[str], bucket_values: int | None = None) -> DataFrame:
     """For one row per distinct ``order_col`` value, adds ``below_<c>``: the
     sum of ``c`` over all rows with a strictly smaller value."""
     g = df.groupBy(order_col).agg(*[F.sum(c).alias(c) for c in sum_cols])
     n_distinct = g.count()
     if n_distinct == 0:
         return g.select(order_col, *sum_cols, *[F.lit(0).cast("bigint").alias(f"below_{c}") for c in sum_cols])
-    k = max(1, min(n_buckets, n_distinct // 1000))
+    k = max(1, math.ceil(n_distinct / (bucket_values or BUCKET_VALUES)))
     if k > 1:
         from pyspark.ml.feature import Bucketizer
         qs = [i / k for i in range(1, k)]
@@ -209,7 +80,7 @@ def rank_sums(df: DataFrame, order_col: str, sum_cols: list[str], n_buckets: int
     else:
         g = g.withColumn("bucket", F.lit(0))
     totals = g.groupBy("bucket").agg(*[F.sum(c).alias(f"tot_{c}") for c in sum_cols])
-    # One row per bucket (at most n_buckets): broadcast the running offsets.
+    # One row for each bucket of BUCKET_VALUES values: broadcast the running offsets.
     wb = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("bucket", *[F.coalesce(F.sum(f"tot_{c}").over(wb), F.lit(0)).alias(f"off_{c}")
                                         for c in sum_cols])

@@ -6,18 +6,16 @@ bootstrap replicates train side by side in the same Spark jobs.
 
 Rows are hash-partitioned once by (key, shard) and persisted. Each round,
 ``applyInPandas`` runs one task per (key, shard): the task orders its rows by
-a stable id, reshuffles them per epoch with a seeded generator and makes
-Adam steps on batches of ``batch_size`` rows in NumPy. Then:
-
-* a key with a single shard trains to completion inside its task, with early
-  stopping, which is exactly sequential mini-batch Adam;
-* a key with several shards runs one epoch per round; Spark averages the
-  shards' parameters and Adam moments weighted by rows (local updates with
-  parameter averaging), pools the batch losses, and Spark's driver applies
-  early stopping to the pooled loss.
+a stable id and runs ``epochs_per_round`` epochs of Adam steps in NumPy, each on
+freshly shuffled batches of ``batch_size`` rows. Spark then averages the shards'
+parameters of every epoch weighted by rows and pools its batch losses; early
+stopping follows the pooled loss, and the next round starts from the last
+average (local updates with parameter averaging). All models that are not
+finished advance in the same round.
 
 The number of shards follows from the row count per key and
-``rows_per_shard``, not from the cluster, so results do not depend on it.
+``rows_per_shard``, not from the cluster, so results do not depend on it, and
+tables of any size are trained in the same way.
 Only parameters (a few thousand floats per key) reach Spark's driver.
 """
 
@@ -39,7 +37,7 @@ from panelfx.functions.frames import partition_labels
 from panelfx.functions.hashing import seed_for
 from panelfx.session import ship_package
 
-ROWS_PER_SHARD = 100_000
+ROWS_PER_SHARD = 512
 
 
 @dataclass
@@ -51,16 +49,17 @@ class TrainConfig:
     patience: int = 10
     seed: int = 42
     rows_per_shard: int = ROWS_PER_SHARD
+    epochs_per_round: int = 10
 
     def to_json(self) -> dict:
         return {"hidden": list(self.hidden), "lr": self.lr, "batch_size": self.batch_size,
                 "max_epochs": self.max_epochs, "patience": self.patience, "seed": self.seed,
-                "rows_per_shard": self.rows_per_shard}
+                "rows_per_shard": self.rows_per_shard, "epochs_per_round": self.epochs_per_round}
 
     @staticmethod
     def from_json(d: dict) -> "TrainConfig":
         return TrainConfig(tuple(d["hidden"]), d["lr"], d["batch_size"], d["max_epochs"], d["patience"],
-                           d["seed"], d["rows_per_shard"])
+                           d["seed"], d["rows_per_shard"], d["epochs_per_round"])
 
 
 @dataclass
@@ -121,29 +120,16 @@ def _train_task_factory(keys: list[str], order_col: str, cfg: TrainConfig, sizes
         params = N.unflatten(np.asarray(st["params"]), shapes)
         adam = N.AdamState(N.unflatten(np.asarray(st["m"]), shapes), N.unflatten(np.asarray(st["v"]), shapes),
                            int(st["t"]))
-        local = bool(st["local"])
-        first_epoch = int(st["epoch"]) + 1
-        last_epoch = cfg.max_epochs if local else first_epoch
-        stopper = N.EarlyStopping(cfg.patience)
-        loss_sums, batch_counts = [], []
-        for epoch in range(first_epoch, last_epoch + 1):
+        first = int(st["epoch"]) + 1
+        last = min(cfg.max_epochs, first + cfg.epochs_per_round - 1)
+        rows = []
+        for epoch in range(first, last + 1):
             rng = np.random.default_rng(seed_for(cfg.seed, "epoch", *key, shard, epoch))
-            total, nb = N.run_epoch(params, adam, adam_cfg, x, y, mask, cfg.batch_size, rng)
-            loss_sums.append(total)
-            batch_counts.append(nb)
-            if local:
-                stopper.update(epoch, total / nb, params)
-                if stopper.stopped:
-                    break
-        final = stopper.best_params if (local and stopper.best_params is not None) else params
-        out = {k: [v] for k, v in zip(keys, key)}
-        out.update({
-            "shard": [shard], "n_rows": [int(x.shape[0])],
-            "loss_sums": [loss_sums], "n_batches": [batch_counts],
-            "params": [N.flatten(final)], "m": [N.flatten(adam.m)], "v": [N.flatten(adam.v)], "t": [adam.t],
-            "history": [json.dumps(stopper.history)],
-        })
-        return pd.DataFrame(out)
+            total, batches = N.run_epoch(params, adam, adam_cfg, x, y, mask, cfg.batch_size, rng)
+            # Only the next round needs the moments, so only the last epoch carries them.
+            kept = [*params, *adam.m, *adam.v] if epoch == last else params
+            rows.append((*key, epoch, x.shape[0], total, batches, N.flatten(kept), adam.t))
+        return pd.DataFrame(rows, columns=[*keys, "epoch", "n_rows", "loss_sum", "n_batches", "state", "t"])
 
     return task
 
@@ -170,7 +156,6 @@ class MaskedAutoencoder:
         counts = {_key_tuple(r, keys): r["n"] for r in per_key}
         sizes = [int(per_key[0]["dx"]), *cfg.hidden, int(per_key[0]["dy"])]
         n_shards = max(1, math.ceil(max(counts.values()) / cfg.rows_per_shard))
-        local = n_shards == 1
         shard_expr = F.pmod(F.xxhash64(F.col(order_col)), F.lit(n_shards)).cast("int") if n_shards > 1 else F.lit(0)
         # Each (key, shard) group gets a label that hash-partitions to a
         # partition of its own: every group is one task, and grouping by the
@@ -191,21 +176,17 @@ class MaskedAutoencoder:
         for key in counts:
             params = N.init_params(sizes, seed_for(cfg.seed, "init", *key))
             zeros = N.flatten([np.zeros_like(p) for p in params])
-            state[key] = {"params": N.flatten(params), "m": zeros, "v": zeros.copy(), "t": 0, "epoch": 0,
-                          "local": local}
+            state[key] = {"params": N.flatten(params), "m": zeros, "v": zeros.copy(), "t": 0, "epoch": 0}
         stoppers = {key: N.EarlyStopping(cfg.patience) for key in counts}
         histories: dict[tuple, list[dict]] = {}
         finals: dict[tuple, np.ndarray] = {}
         key_fields = [features.schema[k] for k in keys]
         out_schema = T.StructType([*key_fields,
-                                   T.StructField("shard", T.IntegerType()), T.StructField("n_rows", T.LongType()),
-                                   T.StructField("loss_sums", T.ArrayType(T.DoubleType())),
-                                   T.StructField("n_batches", T.ArrayType(T.LongType())),
-                                   T.StructField("params", T.ArrayType(T.FloatType())),
-                                   T.StructField("m", T.ArrayType(T.FloatType())),
-                                   T.StructField("v", T.ArrayType(T.FloatType())),
-                                   T.StructField("t", T.LongType()),
-                                   T.StructField("history", T.StringType())])
+                                   T.StructField("epoch", T.IntegerType()), T.StructField("n_rows", T.LongType()),
+                                   T.StructField("loss_sum", T.DoubleType()),
+                                   T.StructField("n_batches", T.LongType()),
+                                   T.StructField("state", T.ArrayType(T.FloatType())),
+                                   T.StructField("t", T.LongType())])
         active = set(counts)
         try:
             while active:
@@ -221,45 +202,39 @@ class MaskedAutoencoder:
                         cond = cond | c
                     part = data.where(cond)
                 rounds = part.groupBy("gid").applyInPandas(task, out_schema)
-                if local:
-                    for r in rounds.collect():
-                        key = _key_tuple(r, keys)
-                        histories[key] = json.loads(r["history"])
-                        finals[key] = np.asarray(r["params"], dtype=np.float32)
-                    active = set()
-                else:
-                    active = self._average_round(rounds, keys, state, stoppers, histories, finals, active)
+                active = self._average_round(rounds, keys, state, stoppers, histories, finals)
                 bc.unpersist()
         finally:
             data.unpersist()
         shapes = N.param_shapes(sizes)
         return {key: AutoencoderModel(sizes, N.unflatten(finals[key], shapes), histories[key], cfg) for key in counts}
 
-    def _average_round(self, rounds, keys, state, stoppers, histories, finals, active):
+    def _average_round(self, rounds, keys, state, stoppers, histories, finals):
         """Row-weighted mean of shard parameters and moments, pooled loss,
-        and early stopping on Spark's driver for multi-shard keys."""
+        and early stopping on Spark's driver."""
         from pyspark.ml.functions import array_to_vector
         from pyspark.ml.stat import Summarizer
         cfg = self.config
-        stacked = array_to_vector(F.concat(F.col("params"), F.col("m"), F.col("v")).cast("array<double>"))
-        agg = rounds.groupBy(*keys).agg(
+        stacked = array_to_vector(F.col("state").cast("array<double>"))
+        agg = rounds.groupBy(*keys, "epoch").agg(
             Summarizer.mean(stacked, F.col("n_rows").cast("double")).alias("avg"),
-            F.sum(F.col("loss_sums")[0]).alias("loss_sum"), F.sum(F.col("n_batches")[0]).alias("n_batches"),
+            F.sum("loss_sum").alias("loss_sum"), F.sum("n_batches").alias("n_batches"),
             F.max("t").alias("t"))
         still = set()
-        for r in agg.collect():
-            key = _key_tuple(r, keys)
+        for r in sorted(agg.collect(), key=lambda r: r["epoch"]):
+            key, epoch = _key_tuple(r, keys), int(r["epoch"])
+            st, stopper = state[key], stoppers[key]
+            if stopper.stopped:
+                continue
             flat = np.asarray(r["avg"].toArray(), dtype=np.float32)
-            p = len(flat) // 3
-            st = state[key]
-            st.update({"params": flat[:p], "m": flat[p:2 * p], "v": flat[2 * p:], "t": int(r["t"]),
-                       "epoch": st["epoch"] + 1})
-            stopper = stoppers[key]
-            stopper.update(st["epoch"], float(r["loss_sum"]) / float(r["n_batches"]), [flat[:p]])
-            if stopper.stopped or st["epoch"] >= cfg.max_epochs:
+            p = len(st["params"])
+            stopper.update(epoch, float(r["loss_sum"]) / float(r["n_batches"]), [flat[:p]])
+            if stopper.stopped or epoch >= cfg.max_epochs:
                 histories[key] = stopper.history
-                finals[key] = stopper.best_params[0] if stopper.best_params is not None else flat[:p]
-            else:
+                finals[key] = stopper.best_params[0]
+                still.discard(key)
+            elif len(flat) > p:
+                st.update({"params": flat[:p], "m": flat[p:2 * p], "v": flat[2 * p:], "t": int(r["t"]), "epoch": epoch})
                 still.add(key)
         return still
 

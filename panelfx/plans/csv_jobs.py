@@ -17,11 +17,11 @@ TXN_OUTPUT = C.TXN_FIELDS
 
 def ingest_panel_csv(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
     """Parses panel export lines and writes: the typed panel, quarantined
-    lines (file_name, line_no, line, reason) and conflicting keys."""
+    lines (file_name, line_no, line, reason), among them all lines of keys whose
+    valid lines disagree."""
     good, bad = C.parse_panel_lines(read_lines(spark, lines_path))
     kept, conflicts = C.resolve_keys(good, ["unit_id", "time"], PANEL_COLUMNS)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantined_lines")
-    conflicts.write.mode("overwrite").parquet(f"{out}/conflicting_keys")
+    bad.unionByName(conflicts).write.mode("overwrite").parquet(f"{out}/quarantined_lines")
     kept.write.mode("overwrite").parquet(f"{out}/panel")
     return spark.read.parquet(f"{out}/panel")
 
@@ -50,8 +50,7 @@ def panel_csv_baseline_att(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_txn_csv(spark: SparkSession, lines_path: str, out: str) -> DataFrame:
     good, bad = C.parse_txn_lines(read_lines(spark, lines_path))
     kept, conflicts = C.resolve_keys(good, ["txn_id"], TXN_OUTPUT)
-    bad.write.mode("overwrite").parquet(f"{out}/quarantined_lines")
-    conflicts.write.mode("overwrite").parquet(f"{out}/conflicting_txn_ids")
+    bad.unionByName(conflicts).write.mode("overwrite").parquet(f"{out}/quarantined_lines")
     kept.write.mode("overwrite").parquet(f"{out}/transactions")
     return spark.read.parquet(f"{out}/transactions")
 

@@ -77,38 +77,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{base}/panelfx/{name}/{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_fs_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _on_store(spark: SparkSession, path: str):
+    """Hadoop's file system and path object for ``path``; a path without a
+    scheme lies on the session's default file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Existence test through Hadoop's file system so it works on any store."""
-    if is_local_path(path):
-        return os.path.exists(local_fs_path(path))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = _on_store(spark, path)
+    return fs.exists(p)
 
 
 def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders directly under ``path`` (empty when missing)."""
-    if is_local_path(path):
-        p = local_fs_path(path)
-        if not os.path.isdir(p):
-            return []
-        return sorted(d for d in os.listdir(p) if os.path.isdir(os.path.join(p, d)))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hp.getFileSystem(conf)
-    if not fs.exists(hp):
+    fs, p = _on_store(spark, path)
+    if not fs.exists(p):
         return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(hp) if s.isDirectory())
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
 _SHIPPED: set[str] = set()

@@ -1,8 +1,7 @@
 """Parsing raw CSV export lines with Spark SQL expressions only.
 
-A line is split with a quote-aware regular expression; it is well formed
-when the extracted fields, joined back with commas, give the line again
-(an unterminated quote breaks that). Field checks are regular expressions
+A line is split at the commas outside of quotes; it is well formed when it
+has the expected fields and every quoted one is closed. Field checks are regular expressions
 followed by ``try_cast``, so nothing leaves the JVM and every failure has a
 reason. Invalid lines are kept apart with file_name, line_no and the reason
 of their first failing check.
@@ -14,10 +13,9 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field: a double-quoted string with "" as an escaped quote, or an
-# unquoted run without commas or quotes, each preceded by the line start or
-# a comma.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# Stands for a comma between fields while a line with quotes is split; a
+# noncharacter that no text holds.
+BETWEEN = "\uffff"
 INT_LOOSE = r"^[+-]?[0-9]+(\.0*)?$"
 INT_STRICT = r"^[+-]?[0-9]+$"
 NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -33,12 +31,25 @@ TXN_HEADER = ",".join(TXN_FIELDS)
 
 
 def split_fields(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
+    """Fields with their quotes. Every second piece between quotes lies outside
+    of them, so only commas there separate fields. Plain splits take lines of
+    any length; a pattern that repeats inside quotes would recurse."""
+    pieces = F.transform(F.split(line, '"'), lambda s, i: F.when(i % 2 == 0, F.replace(s, F.lit(","), F.lit(BETWEEN))).otherwise(s))
+    return F.when(F.contains(line, F.lit('"')), F.split(F.array_join(pieces, '"'), BETWEEN)).otherwise(F.split(line, ","))
+
+
+def well_formed(fields: Column, expected: int) -> Column:
+    """The expected number of fields, each without quotes or quoted as a whole
+    with every inner quote doubled."""
+    bare = lambda f: ~F.contains(f, F.lit('"'))
+    inner = lambda f: F.replace(f.substr(F.lit(2), F.length(f) - 2), F.lit('""'), F.lit(""))
+    quoted = lambda f: (F.length(f) >= 2) & f.startswith('"') & f.endswith('"') & bare(inner(f))
+    return (F.size(fields) == expected) & F.forall(fields, lambda f: bare(f) | quoted(f))
 
 
 def unquote(field: Column) -> Column:
     quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 2 ** 30).substr(F.lit(1), F.length(field) - 2), '""', '"')
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(quoted, inner).otherwise(field)
 
 
@@ -46,6 +57,10 @@ def _int_value(f: Column, loose: bool) -> Column:
     return F.regexp_extract(f, r"^([+-]?[0-9]+)", 1).try_cast("bigint") if loose else f.try_cast("bigint")
 
 
+def _fits_int(f: Column) -> Column:
+    return f.rlike(INT_LOOSE) & _int_value(f, True).try_cast("int").isNotNull()
+
+
 def _first_failure(checks: list[tuple[Column, str]]) -> Column:
     expr = None
     for ok, reason in reversed(checks):
@@ -77,20 +92,19 @@ def parse_panel_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     df = df.where((F.col("text") != "") & (F.col("text") != PANEL_HEADER))
     df = df.withColumn("raw", split_fields(F.col("text")))
     df = df.select("file_name", "line_no", "text",
-                   ((F.size("raw") == len(PANEL_FIELDS)) & (F.array_join("raw", ",") == F.col("text"))).alias("wf"),
+                   well_formed(F.col("raw"), len(PANEL_FIELDS)).alias("wf"),
                    *[unquote(F.get(F.col("raw"), i)).alias(f"f_{name}") for i, name in enumerate(PANEL_FIELDS)])
-    well_formed = F.col("wf")
     f = {name: F.col(f"f_{name}") for name in PANEL_FIELDS}
     nan = F.lower(f["outcome"]) == "nan"
     empty = {k: v == "" for k, v in f.items()}
     checks = [
-        (well_formed, "field_count"),
+        (F.col("wf"), "field_count"),
         (f["unit_id"].rlike(INT_LOOSE) & _int_value(f["unit_id"], True).isNotNull(), "unit_id"),
         (f["time"].rlike(INT_LOOSE) & _int_value(f["time"], True).try_cast("int").isNotNull(), "time"),
         (empty["outcome"] | nan | f["outcome"].rlike(NUMBER), "outcome"),
-        (f["ever_treated"].rlike(INT_LOOSE), "ever_treated"),
-        (empty["treat_time"] | f["treat_time"].rlike(INT_LOOSE), "treat_time"),
-        (empty["event_time"] | f["event_time"].rlike(INT_LOOSE), "event_time"),
+        (_fits_int(f["ever_treated"]), "ever_treated"),
+        (empty["treat_time"] | _fits_int(f["treat_time"]), "treat_time"),
+        (empty["event_time"] | _fits_int(f["event_time"]), "event_time"),
         *[(f[c].rlike(NUMBER), c) for c in ("size", "digital_index", "productivity_index", "credit_score")],
     ]
     reason = _first_failure(checks)
@@ -113,7 +127,7 @@ def parse_panel_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def split_typed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid typed rows, quarantined lines with reason) from one parsed frame."""
-    good = typed.where(F.col("reason").isNull()).drop("reason", "text")
+    good = typed.where(F.col("reason").isNull()).drop("reason").withColumnRenamed("text", "line")
     bad = typed.where(F.col("reason").isNotNull()).select("file_name", "line_no", F.col("text").alias("line"),
                                                           "reason")
     return good, bad
@@ -121,12 +135,14 @@ def split_typed(typed: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def resolve_keys(good: DataFrame, key: list[str], value_cols: list[str]) -> tuple[DataFrame, DataFrame]:
     """Exact repeats collapse to one row; keys whose valid rows disagree are
-    set aside whole. Returns (one row per key, conflicting keys)."""
+    set aside whole. Returns (one row per key, the lines of the others with the
+    reason 'conflicting_key')."""
     distinct = good.groupBy(*value_cols).agg(F.count(F.lit(1)).alias("copies"))
     per_key = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("versions"),
                                          F.first(F.struct(*[c for c in value_cols if c not in key])).alias("r"))
     kept = per_key.where(F.col("versions") == 1).select(*key, "r.*")
-    conflicts = per_key.where(F.col("versions") > 1).select(*key, "versions")
+    torn = per_key.where(F.col("versions") > 1).select(*key)
+    conflicts = good.join(torn, key, "left_semi").select("file_name", "line_no", "line", F.lit("conflicting_key").alias("reason"))
     return kept.select(*value_cols), conflicts
 
 
@@ -141,7 +157,7 @@ def _txn_null(f: Column) -> Column:
 
 
 TS_PLAIN = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}) ([0-9]{2}:[0-9]{2}:[0-9]{2})$"
-TS_ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})\.([0-9]{1,6})Z$"
+TS_ISO = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})T([0-9]{2}:[0-9]{2}:[0-9]{2})\.([0-9]{6})Z$"
 
 
 def parse_utc_timestamp(f: Column) -> Column:
@@ -151,7 +167,7 @@ def parse_utc_timestamp(f: Column) -> Column:
     plain = F.concat(F.regexp_extract(f, TS_PLAIN, 1), F.lit(" "), F.regexp_extract(f, TS_PLAIN, 2),
                      F.lit(".000000+00:00"))
     iso = F.concat(F.regexp_extract(f, TS_ISO, 1), F.lit(" "), F.regexp_extract(f, TS_ISO, 2), F.lit("."),
-                   F.rpad(F.regexp_extract(f, TS_ISO, 3), 6, "0"), F.lit("+00:00"))
+                   F.regexp_extract(f, TS_ISO, 3), F.lit("+00:00"))
     text = F.when(f.rlike(TS_PLAIN), plain).when(f.rlike(TS_ISO), iso)
     return F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
 
@@ -164,15 +180,14 @@ def parse_txn_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     df = df.where((F.col("text") != "") & (F.col("text") != TXN_HEADER))
     df = df.withColumn("raw", split_fields(F.col("text")))
     df = df.select("file_name", "line_no", "text",
-                   ((F.size("raw") == len(TXN_FIELDS)) & (F.array_join("raw", ",") == F.col("text"))).alias("wf"),
+                   well_formed(F.col("raw"), len(TXN_FIELDS)).alias("wf"),
                    *[F.trim(unquote(F.get(F.col("raw"), i))).alias(f"f_{name}") for i, name in enumerate(TXN_FIELDS)])
     df = df.select("*", *[_txn_null(F.col(f"f_{name}")).alias(f"n_{name}") for name in TXN_FIELDS],
                    parse_utc_timestamp(F.col("f_ts")).alias("ts_parsed"))
-    well_formed = F.col("wf")
     f = {name: F.col(f"f_{name}") for name in TXN_FIELDS}
     is_null = {k: F.col(f"n_{k}") for k in TXN_FIELDS}
     types = {c: TXN_SCHEMA[c].dataType.simpleString() for c in TXN_FIELDS}
-    checks = [(well_formed, "field_count")]
+    checks = [(F.col("wf"), "field_count")]
     values = []
     for c in TXN_FIELDS:
         t = types[c]

@@ -47,9 +47,9 @@ def test_quarantine_reasons(spark):
     good, bad = parse_panel_lines(df)
     reasons = {r["line_no"]: r["reason"] for r in bad.collect()}
     assert reasons == {4: "time", 5: "field_count", 7: "field_count", 8: "size"}
-    kept, conflicts = resolve_keys(good, ["unit_id", "time"], good.drop("file_name", "line_no").columns)
+    kept, conflicts = resolve_keys(good, ["unit_id", "time"], good.drop("file_name", "line_no", "line").columns)
     got = {(r["unit_id"], r["time"]): r for r in kept.collect()}
     assert set(got) == {(7, 1), (7, 4)}
     assert got[(7, 4)]["outcome"] is None and got[(7, 4)]["region"] == "North, East"
     assert got[(7, 1)]["treat_time"] == 12 and got[(7, 1)]["event_time"] == -11
-    assert [(r["unit_id"], r["time"]) for r in conflicts.collect()] == [(9, 1)]
+    assert sorted((r["line_no"], r["reason"]) for r in conflicts.collect()) == [(9, "conflicting_key"), (10, "conflicting_key")]

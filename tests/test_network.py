@@ -15,7 +15,8 @@ def test_gradient_matches_finite_differences():
     x = rng.normal(size=(7, 6))
     y = rng.normal(size=(7, 4))
     m = (rng.random((7, 4)) > 0.3).astype(np.float64)
-    _, grads = N.loss_and_grads(params, x, y, m)
+    grads = [np.zeros_like(p) for p in params]
+    assert abs(N.batch_gradients(params, grads, x, y, m) - N.masked_loss(y, N.forward(params, x), m)) < 1e-9
     eps = 1e-6
     for pi in range(len(params)):
         flat = params[pi].ravel()
@@ -38,8 +39,9 @@ def test_masked_cells_do_not_affect_gradient():
     m[:, 1] = 0
     y2 = y.copy()
     y2[:, 1] += 100.0
-    _, g1 = N.loss_and_grads(params, x, y, m)
-    _, g2 = N.loss_and_grads(params, x, y2, m)
+    g1, g2 = ([np.zeros_like(p) for p in params] for _ in range(2))
+    N.batch_gradients(params, g1, x, y, m)
+    N.batch_gradients(params, g2, x, y2, m)
     for a, b in zip(g1, g2):
         np.testing.assert_allclose(a, b)
 
