@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Text handed to one vectorised step; bounds the working memory of a task.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

@@ -22,7 +22,9 @@ from panelfx.llm.words import NORMAL
 from panelfx.session import ship_package
 
 BEGINNINGS = (4, 5, 6, 8)    # bytes of a word that make a feature each
-CACHED_WORDS = 500_000
+CACHED_WORDS = 100_000
+# Counts that a task holds before it hands them on.
+HELD_COUNTS = 100_000
 # Documents that are only known to be toxic get a grade by how many of their
 # words are evidence of it: from these numbers on 1, 2 and 3.
 GRADE_FROM = (0, 3, 8)
@@ -106,6 +108,14 @@ def fit_severity(
 
     def seen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {False: Counter(), True: Counter()}
+
+        def summed() -> pa.RecordBatch:
+            every = [*(counts[False] | counts[True])]
+            made = [pa.array(every, pa.binary()), *(pa.array([counts[k][f] for f in every], pa.int64()) for k in (True, False))]
+            counts[True].clear()
+            counts[False].clear()
+            return pa.RecordBatch.from_arrays(made, ["feature", "toxic", "clean"])
+
         for batch in batches:
             for grade, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found: set[bytes] = set()
@@ -113,9 +123,9 @@ def fit_severity(
                     found |= _beginnings(word)
                 counts[grade > 0].update(found)
                 counts[grade > 0][b""] += 1
-        every = [*(counts[False] | counts[True])]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(every, pa.binary()), *(pa.array([counts[k][f] for f in every], pa.int64()) for k in (True, False))], ["feature", "toxic", "clean"])
+                if len(counts[False]) + len(counts[True]) > HELD_COUNTS:
+                    yield summed()
+        yield summed()
 
     sums = known.mapInArrow(seen, "feature binary, toxic long, clean long").groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     sums = sums.persist()
