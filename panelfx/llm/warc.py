@@ -23,10 +23,9 @@ RECORDS_PER_FILE = 3000
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def base32_sha1(value: Column) -> Column:
-    """Bare base32 SHA-1 of a binary column: each five hex digits of the digest
-    are four characters."""
-    digest = F.sha1(value)
+def base32_digest(digest: Column) -> Column:
+    """Bare base32 form of a SHA-1 in hex: each five hex digits are four
+    characters."""
     parts = []
     for i in range(1, 41, 5):
         bits = F.conv(F.substring(digest, i, 5), 16, 10).cast("int")
@@ -47,7 +46,8 @@ def write_archive(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
     revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
 ) -> None:
-    """Writes three records for each page to WARC files in the folder ``path``.
+    """Writes three records for each page to gzipped WARC files in the folder
+    ``path``.
 
     The payload is the page's text in UTF-8; null is an empty payload. Of pages
     with equal payloads of at least ``revisit_bytes`` bytes, that with the
@@ -56,11 +56,13 @@ def write_archive(
     percent-encoded, and a null address is written as an empty one. Rows that are
     equal in id, address and text are one capture. Other columns play no part."""
     html = F.coalesce(F.col(html_col), F.lit(""))
-    safe = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), "%(?![0-9A-Fa-f]{2})", "%25")
+    plain = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), "%(?![0-9A-Fa-f]{2})", "%25")
+    safe = plain
     for code in (*range(0x21), 0x7F):
         safe = F.replace(safe, F.lit(chr(code)), F.lit(f"%{code:02X}"))
-    rows = pages.select(F.col(id_col).alias("id"), safe.alias("uri"), html.alias("html"), F.sha2(F.concat_ws("\n", F.col(id_col).cast("string"), safe, F.md5(html.cast("binary"))), 256).alias("name"))
-    rows = rows.withColumn("digest", base32_sha1(F.col("html").cast("binary"))).withColumn("size", F.octet_length("html"))
+    uri = F.when(plain.rlike(r"[\x00-\x20\x7f]"), safe).otherwise(plain)
+    rows = pages.select(F.col(id_col).alias("id"), uri.alias("uri"), html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"))
+    rows = rows.withColumn("name", F.sha2(F.concat_ws("\n", F.col("id").cast("string"), "uri", "digest"), 256))
     first = rows.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.min(F.struct("id", "name")).alias("first"), F.count("*").alias("n")).where("n > 1")
     told = rows.join(first.select("digest", "first"), "digest", "left")
     again = F.col("first").isNotNull() & (F.col("first.name") != F.col("name"))
@@ -70,7 +72,7 @@ def write_archive(
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "), F.col("size").cast("string"), F.lit(END + END))
     response = _record(
         F.when(again, "revisit").otherwise("response"), answer, F.col("uri"), date,
-        [F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest"), F.lit(END)),
+        [F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32_digest(F.col("digest")), F.lit(END)),
          F.when(again, F.concat(F.lit(f"WARC-Profile: {REVISIT}{END}WARC-Refers-To: <urn:sha256:"), F.col("first.name"), F.lit(f">{END}"))).otherwise("")],
         "application/http; msgtype=response", F.concat(http, F.when(again, "").otherwise(F.col("html"))))
     request = _record("request", F.concat(answer, F.lit(":request")), F.col("uri"), date, [concurrent], "application/http; msgtype=request",
@@ -78,7 +80,7 @@ def write_archive(
     metadata = _record("metadata", F.concat(answer, F.lit(":metadata")), F.col("uri"), date, [concurrent], "application/warc-fields",
                        F.concat(F.lit("page-id: "), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(END),
                                 F.when(again, F.concat(F.lit("first-page-id: "), F.coalesce(F.col("first.id").cast("string"), F.lit("")), F.lit(END))).otherwise("")))
-    told.select(F.explode(F.array(request, response, metadata)).alias("value")).write.option("lineSep", END + END).option(
+    told.select(F.explode(F.array(request, response, metadata)).alias("value")).write.option("lineSep", END + END).option("compression", "gzip").option(
         "maxRecordsPerFile", RECORDS_PER_FILE).mode("errorifexists").text(path)
 
 
