@@ -27,6 +27,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -267,7 +268,10 @@ def epoch_batches(features: DataFrame, epoch: int, config: TrainConfig | None =
 def predict(features: DataFrame, models: dict[tuple, AutoencoderModel], keys: list[str] | None = None,
             id_cols: list[str] | None = None) -> DataFrame:
     """Network output per row (z_hat as array<double>), computed in Arrow
-    batches with the parameters of the row's key broadcast to every task."""
+    batches with the parameters of the row's key broadcast to every task.
+
+    ``id_cols`` may name any columns: they pass through untouched, so what is
+    needed beside the output requires no join back to the input."""
     keys = keys or []
     id_cols = id_cols or ["unit_id"]
     spark = features.sparkSession
@@ -275,25 +279,26 @@ def predict(features: DataFrame, models: dict[tuple, AutoencoderModel], keys: li
     bc = spark.sparkContext.broadcast({k: (m.sizes, N.flatten(m.params)) for k, m in models.items()})
     fields = [features.schema[c] for c in keys + id_cols]
     schema = T.StructType([*fields, T.StructField("z_hat", T.ArrayType(T.DoubleType()))])
+    n_kept = len(fields)
 
     def score(batches):
-        cache = {}
-        for pdf in batches:
-            if pdf.empty:
+        nets = {k: N.unflatten(np.asarray(flat), N.param_shapes(sizes)) for k, (sizes, flat) in bc.value.items()}
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
                 continue
-            groups = pdf.groupby(keys, sort=False) if keys else [((), pdf)]
-            for key, part in groups:
-                key = key if isinstance(key, tuple) else (key,)
-                key = tuple(int(k) if isinstance(k, (np.integer,)) else k for k in key)
-                if key not in cache:
-                    sizes, flat = bc.value[key]
-                    cache[key] = N.unflatten(np.asarray(flat), N.param_shapes(sizes))
-                out = N.forward(cache[key], _arrays(part, "x")).astype(np.float64)
-                res = part[keys + id_cols].copy()
-                res["z_hat"] = list(out)
-                yield res
-
-    return features.select(*keys, *id_cols, "x").mapInPandas(score, schema)
+            x = batch.column(n_kept).flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
+            rows_of: dict[tuple, list[int]] = {}
+            for i, key in enumerate(zip(*(batch.column(k).to_pylist() for k in range(len(keys)))) if keys else [()] * n):
+                rows_of.setdefault(key, []).append(i)
+            parts = [(rows, N.forward(nets[key], x[rows])) for key, rows in rows_of.items()]
+            out = np.empty((n, parts[0][1].shape[1]), dtype=np.float64)
+            for rows, z in parts:
+                out[rows] = z
+            z_hat = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * out.shape[1]), pa.array(out.ravel()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:n_kept], z_hat], [*batch.schema.names[:n_kept], "z_hat"])
+
+    return features.select(*keys, *id_cols, "x").mapInArrow(score, schema)
 
 
 def single_model(model: AutoencoderModel) -> dict[tuple, AutoencoderModel]:

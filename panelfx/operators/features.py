@@ -190,37 +190,43 @@ def attach_period_stats(cells: DataFrame, stats: DataFrame, keys: list[str] | No
 
 def standardized_outcomes(valid: DataFrame, stats: DataFrame) -> DataFrame:
     """Per cell: z target, z_input with treated cells zeroed, and mask."""
+    return _standardized_cells(valid, stats).select("unit_id", "time", "z", "z_input", "mask")
+
+
+def _standardized_cells(valid: DataFrame, stats: DataFrame) -> DataFrame:
     cells = attach_period_stats(with_treatment(valid), stats)
     z = F.when(F.col("n_observed") > 0, (F.col("outcome") - F.col("mean")) / F.col("std")).otherwise(F.lit(0.0))
-    return cells.select(
-        "unit_id", "time", z.alias("z"),
-        F.when(F.col("treated_post"), F.lit(0.0)).otherwise(z).alias("z_input"),
-        "mask")
+    return cells.withColumn("z", z).withColumn("z_input", F.when(F.col("treated_post"), F.lit(0.0)).otherwise(F.col("z")))
 
 
-def unit_feature_vectors(valid: DataFrame, stats: DataFrame, frozen: FrozenStats) -> DataFrame:
-    """Per unit: x, y and mask as float32 arrays.
+def unit_rows(valid: DataFrame, stats: DataFrame, frozen: FrozenStats) -> DataFrame:
+    """Per unit: x, y and mask as float32 arrays, the cells they come from
+    (with each period's mean and std) and the unit's attributes.
 
     x = z_input by period, mask by period, region indicators, sector
     indicators, scaled covariates. Every valid unit has every period, so the
-    per-unit list has a fixed length and is sorted by period. Both sides of
-    the join are grouped by unit from the same unit-partitioned panel.
+    per-unit list has a fixed length and is sorted by period. One aggregation
+    over the panel's unit partitioning builds it all.
     """
-    std = standardized_outcomes(valid, stats)
-    seq = std.groupBy("unit_id").agg(
-        F.sort_array(F.collect_list(F.struct("time", "z", "z_input", "mask"))).alias("cells"))
-    units = valid.groupBy("unit_id").agg(*[F.first(c).alias(c) for c in CATEGORY_COLUMNS + COVARIATES])
+    units = _standardized_cells(valid, stats).groupBy("unit_id").agg(
+        F.sort_array(F.collect_list(F.struct(
+            "time", "z", "z_input", "mask", "outcome", "event_time", "treated_post", "mean", "std"))).alias("cells"),
+        *[F.first(c).alias(c) for c in ["treat_time", *CATEGORY_COLUMNS, *COVARIATES]])
     cov = F.array(*[(F.col(c) - F.lit(frozen.cov_mean[c])) / F.lit(frozen.cov_scale[c]) for c in COVARIATES])
-    unit_part = units.select("unit_id", F.concat(indicator_array(frozen.levels), cov).alias("static"))
-    joined = seq.join(unit_part, "unit_id")
     x = F.concat(F.transform("cells", lambda c: c["z_input"]),
                  F.transform("cells", lambda c: c["mask"].cast("double")),
-                 F.col("static"))
-    return joined.select(
+                 indicator_array(frozen.levels), cov)
+    return units.select(
         "unit_id",
         x.cast("array<float>").alias("x"),
         F.transform("cells", lambda c: c["z"]).cast("array<float>").alias("y"),
-        F.transform("cells", lambda c: c["mask"]).cast("array<float>").alias("mask"))
+        F.transform("cells", lambda c: c["mask"]).cast("array<float>").alias("mask"),
+        "cells", "treat_time", "region", "sector", "digital_index")
+
+
+def unit_feature_vectors(valid: DataFrame, stats: DataFrame, frozen: FrozenStats) -> DataFrame:
+    """Per unit: x, y and mask as float32 arrays (see ``unit_rows``)."""
+    return unit_rows(valid, stats, frozen).select("unit_id", "x", "y", "mask")
 
 
 def masked_loss(df: DataFrame, actual: str = "z", predicted: Column | None = None, mask: str = "mask") -> DataFrame:

@@ -38,29 +38,25 @@ class EffectsFit:
 stats_literal = FT.stats_literal
 
 
-def cell_predictions(features: DataFrame, model: AutoencoderModel, stats: DataFrame,
-                     first_period: int = P.FIRST_PERIOD) -> DataFrame:
-    """(unit_id, time, z_hat, pred0) for every period of every scored unit."""
-    z = predict(features, single_model(model))
-    cells = z.select("unit_id", F.posexplode("z_hat").alias("pos", "z_hat")).select(
-        "unit_id", (F.col("pos") + F.lit(first_period)).cast("int").alias("time"), "z_hat")
-    cells = FT.attach_period_stats(cells, stats)
-    return cells.select("unit_id", "time", "z_hat", (F.col("z_hat") * F.col("std") + F.col("mean")).alias("pred0"))
+def cell_predictions(units: DataFrame, model: AutoencoderModel) -> DataFrame:
+    """The cells of ``unit_rows`` with z_hat and pred0. Cells travel through the
+    scoring beside their unit's vector, so nothing is joined back."""
+    attributes = ["unit_id", "treat_time", "region", "sector", "digital_index"]
+    scored = predict(units, single_model(model), id_cols=[*attributes, "cells"])
+    cells = scored.select(*attributes, F.explode(F.arrays_zip("cells", "z_hat")).alias("c")).select(*attributes, "c.cells.*", "c.z_hat")
+    return cells.withColumn("pred0", F.col("z_hat") * F.col("std") + F.col("mean"))
 
 
 def fit_effects(spark: SparkSession, cells: DataFrame, config: TrainConfig | None = None) -> EffectsFit:
     report, valid = P.split_valid(cells)
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
-    tv = P.with_treatment(valid)
     stats = stats_literal(spark, FT.collect_period_stats(
-        FT.period_stats(tv, periods=list(range(P.FIRST_PERIOD, P.LAST_PERIOD + 1)))))
+        FT.period_stats(P.with_treatment(valid), periods=list(range(P.FIRST_PERIOD, P.LAST_PERIOD + 1)))))
     frozen = FT.fit_frozen_stats(P.unit_table(valid))
-    features = FT.unit_feature_vectors(valid, stats, frozen).persist(StorageLevel.MEMORY_AND_DISK)
-    model = MaskedAutoencoder(config).fit(features)
-    preds = cell_predictions(features, model, stats)
-    joined = tv.join(preds.select("unit_id", "time", "pred0"), ["unit_id", "time"], "left")
-    effects = E.cells_to_effects(joined)
-    return EffectsFit(report, valid, stats, frozen, model, effects, preds)
+    units = FT.unit_rows(valid, stats, frozen).persist(StorageLevel.MEMORY_AND_DISK)
+    model = MaskedAutoencoder(config).fit(units)
+    preds = cell_predictions(units, model)
+    return EffectsFit(report, valid, stats, frozen, model, E.cells_to_effects(preds), preds)
 
 
 def save_fit(spark: SparkSession, fit: EffectsFit, out: str) -> None:
@@ -85,8 +81,7 @@ def score_panel(spark: SparkSession, valid: DataFrame, out: str) -> DataFrame:
     statistics; unknown category levels give zero indicators."""
     model, frozen, stats = load_scoring_state(spark, out)
     stats = stats_literal(spark, FT.collect_period_stats(stats))
-    features = FT.unit_feature_vectors(valid, stats, frozen)
-    return cell_predictions(features, model, stats).select("unit_id", "time", "z_hat", "pred0")
+    return cell_predictions(FT.unit_rows(valid, stats, frozen), model).select("unit_id", "time", "z_hat", "pred0")
 
 
 def summarize(fit: EffectsFit) -> DataFrame:
@@ -97,11 +92,17 @@ def summarize(fit: EffectsFit) -> DataFrame:
 def run(spark: SparkSession, input_path: str, output_dir: str, seed: int = 42,
         config: TrainConfig | None = None) -> EffectsFit:
     """Fit on the panel at ``input_path`` and write every output to
-    ``output_dir``: invalid units, statistics, model, history, effects and
-    the ATT summary."""
+    ``output_dir`` (see ``fit_and_save``)."""
+    return fit_and_save(spark, read_panel_cells(spark, input_path), output_dir, seed, config)
+
+
+def fit_and_save(spark: SparkSession, cells: DataFrame, output_dir: str, seed: int = 42,
+                 config: TrainConfig | None = None) -> EffectsFit:
+    """Fit on panel cells and write the invalid units, statistics, model,
+    history, effects and the ATT summary."""
     cfg = config or TrainConfig(seed=seed)
     cfg.seed = seed
-    fit = fit_effects(spark, read_panel_cells(spark, input_path), cfg)
+    fit = fit_effects(spark, cells, cfg)
     save_fit(spark, fit, output_dir)
     fit.effects = spark.read.parquet(f"{output_dir.rstrip('/')}/effects")
     summarize(fit).write.mode("overwrite").parquet(f"{output_dir.rstrip('/')}/att_summary")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelfx.operators import effects as E
 from panelfx.plans import effects_fit as EF
+from panelfx.plans.csv_jobs import ingest_panel_csv
 from panelfx.session import work_dir
 from panelfx.sources.tables import table_path
 from panelfx.sources.sinks import write_csv_folder
@@ -43,8 +44,21 @@ def effect_labels_export(spark: SparkSession, folder: str) -> DataFrame:
     """Per treated unit mean effect and high-effect label, written as a
     headed CSV folder (replacing earlier output) and read back."""
     fit, out = _run(spark, folder, "effect_labels_export")
-    effects = spark.read.parquet(f"{out}/effects")
-    labels = E.label_high_effect(E.unit_effects(effects))
+    return (spark.read.schema("unit_id bigint, tau_i double, H_i int").option("header", True).csv(_write_labels(spark, out)))
+
+
+def _write_labels(spark: SparkSession, out: str) -> str:
+    """Labels of the effects stored in ``out``, as a headed CSV folder there."""
     path = f"{out}/labels_csv"
-    write_csv_folder(labels, path)
-    return (spark.read.schema("unit_id bigint, tau_i double, H_i int").option("header", True).csv(path))
+    write_csv_folder(E.label_high_effect(E.unit_effects(spark.read.parquet(f"{out}/effects"))), path)
+    return path
+
+
+def panel_csv_effects_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """From raw CSV export lines to fitted effects in one run. Beside the
+    effects it leaves the typed panel, quarantined lines, invalid units,
+    statistics, model, ATT summary and unit labels."""
+    out = work_dir(spark, "panel_csv_effects_fit")
+    EF.fit_and_save(spark, ingest_panel_csv(spark, table_path(folder, "panel_csv_lines"), out), out)
+    _write_labels(spark, out)
+    return spark.read.parquet(f"{out}/effects")

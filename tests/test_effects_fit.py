@@ -67,6 +67,24 @@ def test_scoring_is_stable_and_partition_free(fitted, spark):
     assert all(abs(s1[k] - stored[k]) < 1e-9 for k in stored)
 
 
+def test_csv_lines_give_the_effects_of_the_same_cells(spark, fitted, tmp_path):
+    """Cells written as export lines, parsed and fitted, against the fit on the
+    cells themselves."""
+    from panelfx.plans.fit_jobs import panel_csv_effects_fit
+    from panelfx.sources.tables import PANEL_COLUMNS
+    fit, out = fitted
+    header = spark.createDataFrame([("a.csv", 1, ",".join(PANEL_COLUMNS))], "file_name string, line_no int, line string")
+    text = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in PANEL_COLUMNS]
+    # Lines need not be in the order of the cells.
+    number = (F.monotonically_increasing_id() % 1_000_000_000 + 2).cast("int")
+    lines = fit.valid.coalesce(1).select(F.lit("a.csv").alias("file_name"), number.alias("line_no"), F.concat_ws(",", *text).alias("line"))
+    header.unionByName(lines).write.parquet(str(tmp_path / "panel_csv_lines.parquet"))
+    got = {(r["unit_id"], r["time"]): (r["outcome"], r["pred0"]) for r in panel_csv_effects_fit(spark, str(tmp_path)).collect()}
+    want = {(r["unit_id"], r["time"]): (r["outcome"], r["pred0"]) for r in spark.read.parquet(f"{out}/effects").collect()}
+    assert got.keys() == want.keys()
+    assert all(got[k] == pytest.approx(want[k], abs=1e-4) for k in want)
+
+
 def test_sharded_training_runs_and_learns(spark, sf_small):
     """Several shards per model: local epochs with parameter averaging."""
     cells = read_panel_cells(spark, table_path(sf_small, "panel_cells"))
