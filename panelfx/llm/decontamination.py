@@ -70,7 +70,9 @@ def find_benchmark_passages(
     parts = shard_count(benchmark, item_text_col, PART_BYTES)
     items = benchmark.select(F.col(item_col).cast("string"), F.col(item_text_col))
     keep = [id_col] if keep is None else keep
-    source = docs.select(*(F.col(c).alias(f"kept{i}") for i, c in enumerate(keep)), F.col(text_col).alias("scanned"))
+    # A text that is kept is not sent to the workers a second time.
+    at = keep.index(text_col) if text_col in keep else len(keep)
+    source = docs.select(*(F.col(c).alias(f"kept{i}") for i, c in enumerate([*keep, text_col][: max(len(keep), at + 1)])))
     schema = ", ".join([*(f"kept{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep)),
                         "n_words long, hits array<int>, spans array<struct<start: int, end: int>>, items array<string>"])
 
@@ -80,9 +82,9 @@ def find_benchmark_passages(
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             automaton = _automaton(held.value, window)
-            for batch in text_slices(batches, len(keep)):
+            for batch in text_slices(batches, at):
                 n_words, hits, spans, found = [], [], [], []
-                for text in batch.column(len(keep)).to_pylist():
+                for text in batch.column(at).to_pylist():
                     words = (text or "").encode().translate(NORMAL).split()
                     n_words.append(len(words))
                     plain = f" {b' '.join(words).decode('latin-1')} "

@@ -107,7 +107,8 @@ def join_similar_texts(
     A-Z as a-z; a document of fewer than ``n`` words counts as one n-gram.
     Returns one row per input row: ``id_col``, ``class_id`` (smallest id
     reachable by links, its own included), ``n_links`` (other documents linked
-    directly) and ``kept`` (whether its id is the class's). Texts that are null
+    directly), ``kept`` (whether its id is the class's) and ``text_key`` (the
+    text's hash as in ``row_keys``, to tell rows with equal ids apart). Texts that are null
     or without words link with nothing. Rows equal in id and text are repeats of
     each other like any other copies. Other columns play no part."""
     spark = docs.sparkSession
@@ -189,11 +190,11 @@ def join_similar_texts(
     others = links.groupBy(F.col("a").alias("node")).agg(F.sum("others").alias("others"))
     told = sets.select("node", "copies").join(classes, "node", "left").join(others, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
-    placed = rows.select("id", "node").join(told, "node", "left")
+    placed = rows.select("id", "key_text", "node").join(told, "node", "left")
     smallest = placed.where("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("smallest"))
     return placed.join(smallest, "component", "left").select(
         F.col("id").alias(id_col), F.coalesce("smallest", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
-        F.coalesce("smallest", "id").eqNullSafe(F.col("id")).alias("kept"))
+        F.coalesce("smallest", "id").eqNullSafe(F.col("id")).alias("kept"), F.col("key_text").alias("text_key"))
 
 
 def _links(table: pa.Table, a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
