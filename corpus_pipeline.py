@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelfx.llm.bpe import encode_documents
 from panelfx.llm.decontamination import find_benchmark_passages
+from panelfx.llm.frames import row_keys
 from panelfx.llm.line_dedup import remove_repeated_lines
 from panelfx.llm.ngram_join import join_similar_texts
 from panelfx.llm.toxicity import fit_severity, score_severity
@@ -37,9 +38,12 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each class of similar ones."""
-    others = join_similar_texts(docs).where("NOT kept").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """One document, that with the smallest id, of each class of similar ones.
+    Rows that repeat both id and text are one document; where only the id
+    repeats, each text is judged for itself."""
+    others = join_similar_texts(docs).where("NOT kept").select(F.col("doc_id").alias("other_id"), "text_key")
+    same = F.col("doc_id").eqNullSafe(others["other_id"]) & (row_keys("doc_id", "text")[1] == others["text_key"])
+    return docs.join(others, same, "left_anti")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
