@@ -31,7 +31,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     goes."""
     cleaned = remove_repeated_lines(docs)
     removed = F.col(cleaned.columns[-1])
-    left = cleaned.where((removed == 0) | (F.trim("text") != ""))
+    left = cleaned.where((removed == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.when(removed > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)

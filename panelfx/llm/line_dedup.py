@@ -1,15 +1,17 @@
 """Removes runs of lines that already occurred earlier in the corpus.
 
-Winnowing over line hashes. A window is the shortest run of lines that starts
-at a line and holds at least ``min_words`` words. It chooses the smallest of its
-line hashes, so equal windows choose the same line, and every repeated run that
-is long enough contains a window and thus a guaranteed fingerprint. Fingerprints
-found at one place only are dropped. Around each remaining position the match is
-extended line by line to both sides, as far as the windows that chose it reach.
-Of equal extended runs the earliest stays and the later ones are deleted."""
+Winnowing over line hashes. A window is the shortest run of lines that starts or
+ends at a line and holds at least ``min_words`` words. It chooses the smallest of
+its line hashes, so equal windows choose the same line, and every repeated run
+that is long enough contains a window and thus a guaranteed fingerprint.
+Fingerprints found at one place only are dropped; the windows of the others are
+compared. Each line of a repeated run lies in a window that starts or ends inside
+the run, so the repeated windows together cover the run from its first line to
+its last. Of equal windows the earliest stays and the later ones are deleted."""
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +24,18 @@ from panelfx.llm.frames import free_name, row_keys, text_slices
 from panelfx.session import ship_package
 
 _SPANS = "array<struct<run: bigint, first: int, last: int>>"
+_PRIME, _BASE = (1 << 89) - 1, 0x9E3779B97F4A7C15F39CC1  # of the hash of a run of lines
+
+
+def windows(words: np.ndarray, min_words: int) -> list[tuple[int, int]]:
+    """First line and end of the shortest runs of at least ``min_words`` words
+    from each line on and up to each line, in order. ``words`` counts the words
+    before each line and in all."""
+    n = len(words) - 1
+    ends = np.searchsorted(words, words[:-1] + min_words)
+    firsts = np.searchsorted(words, words[1:] - min_words, side="right") - 1
+    found = {(first, end) for first, end in enumerate(ends.tolist()) if end <= n}
+    return sorted(found | {(first, end) for end, first in enumerate(firsts.tolist(), 1) if first >= 0})
 
 
 def fingerprints(text: str, min_words: int) -> dict[int, dict]:
@@ -30,14 +44,22 @@ def fingerprints(text: str, min_words: int) -> dict[int, dict]:
     lines = [line.strip() for line in text.split("\n")]
     words = np.concatenate([[0], np.cumsum([len(line.split()) for line in lines])])
     hashes = [xxhash.xxh3_64_intdigest(line) for line in lines]
-    ends = np.searchsorted(words, words[:-1] + min_words)
+    before = [0]
+    for h in hashes:
+        before.append((before[-1] * _BASE + h) % _PRIME)
     chosen: dict[int, dict] = {}
-    for first, end in enumerate(ends.tolist()):
-        if end > len(lines) or not lines[first]:
-            continue
-        own = hashes[first:end]
-        at = first + own.index(min(own))
-        run = xxhash.xxh3_64_intdigest(np.array(own, np.uint64).tobytes())
+    smallest: deque[int] = deque()
+    read = 0
+    for first, end in windows(words, min_words):
+        for i in range(read, end):
+            while smallest and hashes[smallest[-1]] > hashes[i]:
+                smallest.pop()
+            smallest.append(i)
+        read = end
+        while smallest[0] < first:
+            smallest.popleft()
+        at = smallest[0]
+        run = (before[end] - before[first] * pow(_BASE, end - first, _PRIME)) % _PRIME % (1 << 64)
         chosen.setdefault(at, {"line": _signed(hashes[at]), "spans": []})["spans"].append({"run": _signed(run), "first": first, "last": end - 1})
     return chosen
 
@@ -54,7 +76,11 @@ def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
             out.append({"text": None, "n": 0})
             continue
         lines = text.split("\n")
-        gone = {i for s in spans for i in range(s["first"], s["last"] + 1)}
+        gone: set[int] = set()
+        end = 0
+        for s in sorted(spans, key=lambda s: s["first"]):
+            gone.update(range(max(end, s["first"]), s["last"] + 1))
+            end = max(end, s["last"] + 1)
         out.append({"text": "\n".join(line for i, line in enumerate(lines) if i not in gone), "n": len(gone)})
     return pa.array(out, pa.struct([("text", pa.string()), ("n", pa.int32())]))
 
@@ -62,9 +88,9 @@ def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
     """The documents with later copies of repeated line runs deleted.
 
-    A line goes if it lies in a shortest run of at least ``min_words`` words
-    whose lines, apart from white space at their ends, occur in the same order
-    at an earlier place: in a document with a smaller ``id_col``, or further up
+    A line goes if it lies in any run of at least ``min_words`` words whose
+    lines, apart from white space at their ends, occur in the same order at an
+    earlier place: in a document with a smaller ``id_col``, or further up
     in the same one. Null ids come first; documents with equal ids are ordered
     by a hash of their text. Rows equal in id and text are one document that was
     delivered twice and don't repeat each other. Null and empty texts stay as

@@ -65,15 +65,11 @@ def repeated_lines(rows, min_words: int) -> dict:
     for key, text in sorted(set(rows), key=lambda r: r[0]):
         lines = [line.strip() for line in (text or "").split("\n")]
         for a in range(len(lines)):
-            words = 0
             for end in range(a, len(lines)):
-                words += len(lines[end].split())
-                if words >= min_words and lines[a]:
-                    run = tuple(lines[a : end + 1])
+                run = tuple(lines[a : end + 1])
+                if sum(len(line.split()) for line in run) >= min_words:
                     found.append((key, a, end, run))
                     first.setdefault(run, (key, a))
-                if words >= min_words:
-                    break
     for key, a, end, run in found:
         if first[run] != (key, a):
             gone[key].update(range(a, end + 1))

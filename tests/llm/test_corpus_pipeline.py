@@ -16,6 +16,12 @@ def _left(stage, docs, folder=""):
     return sorted(((r.doc_id, r.text) for r in left.collect()), key=str)
 
 
+def test_documents_of_repeated_lines_go(spark):
+    rows = [(1, f"{FIRST} {OTHER}\nend"), (2, f"\n\n{FIRST} {OTHER}\nend\n"), (3, f"{FIRST} {OTHER}\nend\nmore"), (4, ""), (5, None)]
+    docs = spark.createDataFrame([(0, k, t, "x") for k, t in rows], SCHEMA)
+    assert _left(corpus_pipeline.drop_repeated_lines, docs) == sorted([rows[0], (3, "more"), (4, ""), (5, None)], key=str)
+
+
 def test_one_of_similar_documents_stays(spark):
     rows = [(1, FIRST), (5, FIRST + " end"), (5, OTHER), (None, FIRST), (7, None), (8, ""), (9, None)]
     docs = spark.createDataFrame([(0, k, t, "x") for k, t in rows], SCHEMA)

@@ -27,13 +27,20 @@ def test_repeated_passages(spark, monkeypatch, shard_bytes):
 
 def test_repeated_lines(spark):
     rows = corpora.made_up_documents(2)
-    got = remove_repeated_lines(_frame(spark, rows))
+    got = remove_repeated_lines(_frame(spark, rows), min_words=50)
     assert got.columns == ["doc_id", "text", "n_words", "key_id", "n_lines_removed"]
     found = got.collect()
     assert len(found) == len(rows)
     assert {r.doc_id: (r.text, r.n_lines_removed) for r in found} == corpora.repeated_lines(rows, 50)
 
 
+def test_repeated_runs_go_up_to_their_last_line(spark):
+    run = ["", "long " * 60, "short end", "", "last words", ""]
+    rows = [(1, "\n".join(["one", *run, "two"])), (2, "\n".join(["three", *run, "four"])), (3, "\n".join(run)), (4, "short end\n\nlast words")]
+    got = {r.doc_id: (r.text, r.n_lines_removed) for r in remove_repeated_lines(_frame(spark, rows), min_words=50).collect()}
+    assert got == corpora.repeated_lines(rows, 50) == {1: (rows[0][1], 0), 2: ("three\nfour", 6), 3: ("", 6), 4: (rows[3][1], 0)}
+
+
 @pytest.mark.parametrize("part_bytes", [1 << 19, 200])
 def test_benchmark_passages(spark, monkeypatch, part_bytes):
     monkeypatch.setattr(decontamination, "PART_BYTES", part_bytes)
