@@ -85,7 +85,7 @@ def _without(texts: pa.Array, cuts: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("text", pa.string()), ("n", pa.int32())]))
 
 
-def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 8) -> DataFrame:
     """The documents with later copies of repeated line runs deleted.
 
     A line goes if it lies in any run of at least ``min_words`` words whose

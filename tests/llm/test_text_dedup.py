@@ -34,6 +34,13 @@ def test_repeated_lines(spark):
     assert {r.doc_id: (r.text, r.n_lines_removed) for r in found} == corpora.repeated_lines(rows, 50)
 
 
+def test_single_repeated_lines_go(spark):
+    line = "a line of nine words that many documents share"
+    rows = [(1, f"one\n{line}\ntwo"), (2, f"{line}\nthree"), (3, f"four\n {line} "), (4, "one\ntwo"), (5, f"{line} and more"), (6, "a line of seven words comes twice\n" * 2)]
+    got = {r.doc_id: (r.text, r.n_lines_removed) for r in remove_repeated_lines(_frame(spark, rows)).collect()}
+    assert got == corpora.repeated_lines(rows, 8) == {**{k: (t, 0) for k, t in rows}, 2: ("three", 1), 3: ("four", 1)}
+
+
 def test_repeated_runs_go_up_to_their_last_line(spark):
     run = ["", "long " * 60, "short end", "", "last words", ""]
     rows = [(1, "\n".join(["one", *run, "two"])), (2, "\n".join(["three", *run, "four"])), (3, "\n".join(run)), (4, "short end\n\nlast words")]
