@@ -39,11 +39,13 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, that with the smallest id, of each class of similar ones.
-    Rows that repeat both id and text are one document; where only the id
-    repeats, each text is judged for itself."""
-    others = join_similar_texts(docs).where("NOT kept").select(F.col("doc_id").alias("other_id"), "text_key")
-    same = F.col("doc_id").eqNullSafe(others["other_id"]) & (row_keys("doc_id", "text")[1] == others["text_key"])
-    return docs.join(others, same, "left_anti")
+    Rows that repeat both id and text are one document, of which one row stays;
+    where only the id repeats, each text is judged for itself."""
+    keys = ["key_id", "key_text"]
+    others = join_similar_texts(docs).where("NOT kept").select(row_keys("doc_id", "text_key")[0].alias("key_id"), F.col("text_key").alias("key_text"))
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    once = docs.select(row, *(key.alias(name) for key, name in zip(row_keys("doc_id", "text"), keys))).dropDuplicates(keys)
+    return once.join(others, keys, "left_anti").select("row.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -184,7 +184,8 @@ def join_similar_texts(
 
     dealt = in_blocks(clusters.join(sets.select("node", "text_of", "copies"), "node"), "component", "node", BLOCK)
     dealt = dealt.select("component", "node", "copies", "part", "left", "right", F.col("text_of.key_id").alias("key_id"), F.col("text_of.key_text").alias("key_text"))
-    texts = source.select("key_id", "key_text", "text").join(dealt, ["key_id", "key_text"])
+    once = source.select("key_id", "key_text", "text").dropDuplicates(["key_id", "key_text"])
+    texts = once.join(dealt, ["key_id", "key_text"])
     links = gathered(texts, "component").mapInArrow(exact, "a long, b long, others long").checkpoint()
     classes = connected_components(links.select("a", "b"))
     others = links.groupBy(F.col("a").alias("node")).agg(F.sum("others").alias("others"))

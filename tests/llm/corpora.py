@@ -95,16 +95,16 @@ def benchmark_hits(rows, items, window: int) -> list[tuple]:
     return sorted(out, key=str)
 
 
-def similar_texts(rows, n: int, threshold: float) -> dict:
+def similar_texts(rows, n: int, threshold: float) -> list[tuple]:
     sets = {}
-    for key, text in rows:
+    for i, (key, text) in enumerate(rows):
         words = folded(text)
         grams = {tuple(words[i : i + n]) for i in range(len(words) - n + 1)}
-        sets[key] = grams or ({tuple(words)} if words else set())
+        sets[key, i] = grams or ({tuple(words)} if words else set())
     links, parent = Counter(), {k: k for k in sets}
     for a, b in combinations(sets, 2):
         if sets[a] and sets[b] and len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b]) - 1e-9:
             links[a] += 1
             links[b] += 1
             join(a, b, parent)
-    return {k: (_root(parent, k), links[k], _root(parent, k) == k) for k in sets}
+    return sorted((k[0], _root(parent, k)[0], links[k], _root(parent, k)[0] == k[0]) for k in sets)

@@ -24,7 +24,7 @@ def test_documents_of_repeated_lines_go(spark):
 
 def test_one_of_similar_documents_stays(spark):
     rows = [(1, FIRST), (5, FIRST + " end"), (5, OTHER), (None, FIRST), (7, None), (8, ""), (9, None)]
-    docs = spark.createDataFrame([(0, k, t, "x") for k, t in rows], SCHEMA)
+    docs = spark.createDataFrame([(0, k, t, "x") for k, t in [*rows, *rows]], SCHEMA)
     assert _left(corpus_pipeline.keep_one_of_similar, docs) == sorted([(1, FIRST), (5, OTHER), (7, None), (8, ""), (9, None)], key=str)
 
 

@@ -64,8 +64,9 @@ def test_benchmark_passages(spark, monkeypatch, part_bytes):
 def test_similar_texts(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "SMALL", 8)
     monkeypatch.setattr(ngram_join, "BLOCK", 16)
-    rows = [r for r in corpora.made_up_documents(4) if r != (104, r[1])]
-    got = {r.doc_id: (r.class_id, r.n_links, r.kept) for r in join_similar_texts(_frame(spark, rows)).collect()}
+    rows = corpora.made_up_documents(4)
+    rows.append((108, dict(rows)[104] + " end"))
+    got = sorted((r.doc_id, r.class_id, r.n_links, r.kept) for r in join_similar_texts(_frame(spark, rows)).collect())
     assert got == corpora.similar_texts(rows, 5, 0.8)
 
 
