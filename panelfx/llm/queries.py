@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelfx.llm import bpe, decontamination, embedding_dedup, line_dedup, ngram_join, quality, substring_dedup, toxicity, warc
+from panelfx.llm import bpe, decontamination, embedding_dedup, language, line_dedup, ngram_join, quality, resampling, spelling, substring_dedup, toxicity, warc
 from panelfx.session import work_dir
 
 
@@ -79,3 +79,26 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
         F.col("metadata.fields")["page-id"].cast(id_type).alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.kind").alias("record_type"),
         F.col("metadata.fields")["first-page-id"].cast(id_type).alias("refers_to"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of the documents with the frequent word each is a variant of. One in
+    97 words of a document first loses a letter, so the corpus holds typing
+    errors of a known share."""
+    return spelling.group_variants(spelling.count_words(_table(spark, folder, "documents"), drop_rate=97))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document. A third of the documents, by a checksum of
+    the id, is held out: their languages are not learned from."""
+    docs = _table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = language.fit_languages(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draws a quarter of the documents, by preference those that read like the
+    benchmark."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return resampling.resample(docs, _table(spark, folder, "benchmark")).drop("text")
