@@ -14,14 +14,16 @@ def with_rank(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Adds ``name``: 1, 2, 3, ... in the order of ``order``, without gaps.
 
     Rows are dealt to tasks by ranges of the order and sorted there; a row's rank
-    is its place in its task plus the rows of all tasks before. The sorted rows
-    are written to the work folder once, so that places and counts belong to the
-    same division whatever happens to an executor. Rows that tie in every column
-    of ``order`` may swap ranks between runs."""
+    is its place in its task plus the rows of all tasks before. Rows are written
+    to the work folder before they are dealt, as finding the ranges reads them
+    once more, and after it, so that places and counts belong to the same division
+    whatever happens to an executor. Rows that tie in every column of ``order``
+    may swap ranks between runs."""
     spark = df.sparkSession
     path = work_dir(spark, "ranks")
-    place = F.monotonically_increasing_id()
-    df.repartitionByRange(*order).sortWithinPartitions(*order).select("*", place.alias(f"{name}__place")).write.parquet(path)
+    df.write.parquet(f"{path}/rows")
+    rows, path, place = spark.read.parquet(f"{path}/rows"), f"{path}/sorted", F.monotonically_increasing_id()
+    rows.repartitionByRange(*order).sortWithinPartitions(*order).select("*", place.alias(f"{name}__place")).write.parquet(path)
     placed = spark.read.parquet(path)
     # monotonically_increasing_id holds the task's number above 33 bits of place.
     part, at = F.shiftright(f"{name}__place", 33), F.col(f"{name}__place").bitwiseAND((1 << 33) - 1)
