@@ -100,5 +100,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Draws a quarter of the documents, by preference those that read like the
     benchmark."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return resampling.resample(docs, _table(spark, folder, "benchmark")).drop("text")
+    return resampling.resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

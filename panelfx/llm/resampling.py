@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import numpy as np
@@ -81,11 +81,12 @@ def bucket_gains(target: np.ndarray, corpus: np.ndarray) -> np.ndarray:
 
 def resample(
     docs: DataFrame, target: DataFrame, percent: int = 25, id_col: str = "doc_id", text_col: str = "text", target_col: str = "text",
-    order: int = 2, buckets: int = 10_000, min_words: int = 20, seed: int = 7,
+    order: int = 2, buckets: int = 10_000, min_words: int = 20, seed: int = 7, keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Adds to ``docs`` the columns ``n_features``, ``weight``, ``score`` and
-    ``rank``; only drawn documents have a rank, 1 for the highest score. Names
-    that are taken get underscores.
+    """For each document its id, the columns named in ``keep``, ``n_features``,
+    ``weight``, ``score`` and ``rank``; only drawn documents have a rank, 1 for
+    the highest score. Names that are taken get underscores. All that is kept is
+    sorted by score, so texts are better joined to the drawn ids.
 
     Of the documents with at least ``min_words`` words, ``percent`` in a hundred
     are drawn, rounded down. Null and empty texts have no n-grams and weight 0.
@@ -102,14 +103,15 @@ def resample(
             rows.append((words, features, total // features if features else 0))
         return pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else ([], [], []))], ["words", "features", "weight"])
 
+    kept = [*dict.fromkeys([id_col, *keep])]
     told = free_name(docs, "told")
-    names = [free_name(docs, c) for c in ("n_features", "weight", "score", "rank")]
+    names = [free_name(docs.select(kept), c) for c in ("n_features", "weight", "score", "rank")]
     drawn = F.conv(F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(id_col).cast("string"), F.lit(""))).cast("binary"), 256), 1, 8), 16, 10).cast("double")
     noise = F.floor(-SCALE * F.log(-F.log((drawn + 0.5) / 4294967296.0)))
     weighed_docs = docs.withColumn(told, F.arrow_udf(weighed, "words long, features long, weight long")(F.col(text_col)))
     scored = weighed_docs.select(
-        *(F.col(f"`{c}`") for c in docs.columns), F.col(f"{told}.features").alias(names[0]), F.col(f"{told}.weight").alias(names[1]),
+        *(F.col(f"`{c}`") for c in kept), F.col(f"{told}.features").alias(names[0]), F.col(f"{told}.weight").alias(names[1]),
         (F.col(f"{told}.weight") + noise).cast("long").alias(names[2]), (F.col(f"{told}.words") >= min_words).alias(told))
     ranked = with_rank(scored, [F.desc(told), F.desc(names[2]), F.asc(id_col)], names[3])
     size = ranked.where(told).count() * percent // 100
-    return ranked.select(*(F.col(f"`{c}`") for c in [*docs.columns, *names[:3]]), F.when(F.col(names[3]) <= size, F.col(names[3])).alias(names[3]))
+    return ranked.select(*(F.col(f"`{c}`") for c in [*kept, *names[:3]]), F.when(F.col(names[3]) <= size, F.col(names[3])).alias(names[3]))

@@ -43,8 +43,8 @@ def test_draw_equals_the_plain_version(spark):
     rows = [(i, text) for i, (_, text) in enumerate(made_up_documents(4))]
     target = [rows[3][1], rows[9][1], None, ""]
     docs = spark.createDataFrame([(k, t, "x") for k, t in rows], NAMES).repartition(4)
-    drawn = resample(docs, spark.createDataFrame([(t,) for t in target], "text string"))
-    assert drawn.columns == ["doc_id", "text", "weight", "n_features", "weight_", "score", "rank"]
+    drawn = resample(docs, spark.createDataFrame([(t,) for t in target], "text string"), keep=["weight"])
+    assert drawn.columns == ["doc_id", "weight", "n_features", "weight_", "score", "rank"]
     assert sorted(map(tuple, drawn.select("doc_id", "n_features", "weight_", "score", "rank").collect())) == plain_draw(rows, target, 25)
 
 
