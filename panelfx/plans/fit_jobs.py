@@ -6,6 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelfx.operators import effects as E
+from panelfx.operators import panel as P
+from panelfx.operators import targeting as T
+from panelfx.operators.fixed_effects import compare_counterfactuals
 from panelfx.plans import effects_fit as EF
 from panelfx.plans.csv_jobs import ingest_panel_csv
 from panelfx.session import work_dir
@@ -62,3 +65,28 @@ def panel_csv_effects_fit(spark: SparkSession, folder: str) -> DataFrame:
     EF.fit_and_save(spark, ingest_panel_csv(spark, table_path(folder, "panel_csv_lines"), out), out)
     _write_labels(spark, out)
     return spark.read.parquet(f"{out}/effects")
+
+
+def att_method_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Effects under the period mean, fixed effects and the fitted network."""
+    _, out = _run(spark, folder, "att_method_comparison")
+    table = compare_counterfactuals(spark.read.parquet(f"{out}/effects"), f"{out}/method_sums")
+    table.write.mode("overwrite").parquet(f"{out}/method_comparison")
+    return spark.read.parquet(f"{out}/method_comparison")
+
+
+def high_effect_targeting(spark: SparkSession, folder: str) -> DataFrame:
+    """Untreated units ranked by their chance of a high effect. The classifier
+    and its held-out ROC-AUC are stored beside the table."""
+    fit, out = _run(spark, folder, "high_effect_targeting")
+    effects = spark.read.parquet(f"{out}/effects")
+    units = P.unit_table(fit.valid).select("unit_id", *T.CATEGORIES, *T.NUMBERS)
+    E.label_high_effect(E.unit_effects(effects)).join(units, "unit_id").write.mode("overwrite").parquet(f"{out}/labelled_units")
+    labelled = spark.read.parquet(f"{out}/labelled_units")
+    T.held_out_auc(labelled).write.mode("overwrite").parquet(f"{out}/held_out_auc")
+    model = T.fit_targeting(labelled)
+    if model.pipeline is not None:
+        model.pipeline.write().overwrite().save(f"{out}/targeting_model")
+    untreated = units.join(labelled.select("unit_id"), "unit_id", "left_anti")
+    T.rank_targets(untreated, model).write.mode("overwrite").parquet(f"{out}/targets")
+    return spark.read.parquet(f"{out}/targets")

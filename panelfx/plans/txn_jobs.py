@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelfx.operators import transactions as X
+from panelfx.operators.drivers import explained_shares
+from panelfx.operators.velocity import velocity_features
 from panelfx.session import work_dir
 from panelfx.sources.tables import read_card_txns, table_path
 
@@ -19,6 +21,14 @@ def load_clean(spark: SparkSession, folder: str) -> DataFrame:
     return X.dedup_by_id(load_txns(spark, folder))
 
 
+def stored_clean(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Clean transactions written to the work folder, for jobs that read them
+    several times."""
+    path = f"{work_dir(spark, name)}/clean"
+    load_clean(spark, folder).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def txn_dedup_by_id(spark: SparkSession, folder: str) -> DataFrame:
     return load_clean(spark, folder)
 
@@ -97,3 +107,11 @@ def fraud_classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def fraud_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
     return X.risk_score_auc(load_clean(spark, folder))
+
+
+def customer_velocity_features(spark: SparkSession, folder: str) -> DataFrame:
+    return velocity_features(stored_clean(spark, folder, "customer_velocity_features"))
+
+
+def amount_and_fraud_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return explained_shares(load_clean(spark, folder))

@@ -187,3 +187,13 @@ APPROX_DISTINCT_CUSTOMERS_EXACT = CLEAN_TXN_CTE + """
 SELECT region, count(*) AS n_txns, count(DISTINCT customer_id) AS exact_customers
 FROM clean WHERE region IS NOT NULL GROUP BY region
 """
+
+CUSTOMER_VELOCITY_FEATURES = CLEAN_TXN_CTE + """
+SELECT txn_id,
+       count(*) OVER (earlier RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_hour,
+       count(*) OVER (earlier RANGE BETWEEN INTERVAL 24 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_day,
+       count(*) OVER (earlier RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING) AS n_week,
+       round(sum(amount) OVER (earlier RANGE BETWEEN INTERVAL 168 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING), 2) AS amount_week,
+       (epoch_us(ts) - epoch_us(max(ts) OVER (earlier RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING))) // 1000000 AS seconds_since_last
+FROM clean WINDOW earlier AS (PARTITION BY customer_id ORDER BY ts)
+"""
