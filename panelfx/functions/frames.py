@@ -18,25 +18,3 @@ def one_row(*parts: DataFrame) -> DataFrame:
     unioned = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return unioned.agg(*[F.max(c).alias(c) for c in cols])
 
-
-_LABELS: dict[tuple[str, int], list[int]] = {}
-
-
-def partition_labels(spark, n: int) -> list[int]:
-    """n integers, the i-th of which ``repartition(n, col)`` sends to
-    partition i (Spark hash-partitions by pmod(murmur3 hash, n)). Labelling
-    n groups with them gives each group a task of its own."""
-    cache_key = (spark.sparkContext.applicationId, n)
-    if cache_key in _LABELS:
-        return _LABELS[cache_key]
-    found: dict[int, int] = {}
-    hi = 0
-    while len(found) < n:
-        lo, hi = hi, hi + 64 * n
-        rows = (spark.range(lo, hi).select(F.col("id").cast("int").alias("v"),
-                                           F.pmod(F.hash(F.col("id").cast("int")), F.lit(n)).alias("p"))
-                .groupBy("p").agg(F.min("v").alias("v")).collect())
-        for r in rows:
-            found.setdefault(int(r["p"]), int(r["v"]))
-    _LABELS[cache_key] = [found[i] for i in range(n)]
-    return _LABELS[cache_key]

@@ -29,7 +29,7 @@ def forward(params: list[np.ndarray], x: np.ndarray, keep: bool = False):
     h = x
     n_layers = len(params) // 2
     for i in range(n_layers):
-        h = h @ params[2 * i] + params[2 * i + 1]
+        h = h @ params[2 * i] + params[2 * i + 1][..., None, :]
         if i < n_layers - 1:
             h = np.maximum(h, 0.0)
         acts.append(h)
@@ -43,33 +43,21 @@ def masked_loss(y: np.ndarray, pred: np.ndarray, mask: np.ndarray) -> float:
 
 
 def batch_gradients(params: list[np.ndarray], grads: list[np.ndarray], x: np.ndarray, y: np.ndarray,
-                    mask: np.ndarray) -> float:
-    """Masked loss of a batch; its gradient is written into ``grads``."""
+                    mask: np.ndarray) -> np.ndarray:
+    """Masked loss of a batch; its gradient is written into ``grads``. With one
+    more axis in front, each network has a batch and a loss of its own."""
     n_layers = len(params) // 2
     out, acts = forward(params, x, keep=True)
-    denom = float(mask.sum(dtype=np.float64)) + LOSS_EPS
+    denom = mask.sum(axis=(-2, -1), dtype=np.float64) + LOSS_EPS
     diff = out - y
     md = mask * diff
-    g = md * np.float32(2.0 / denom)
+    g = md * (2.0 / denom).astype(md.dtype)[..., None, None]
     for i in reversed(range(n_layers)):
-        np.matmul(acts[i].T, g, out=grads[2 * i])
-        g.sum(axis=0, out=grads[2 * i + 1])
+        np.matmul(np.swapaxes(acts[i], -2, -1), g, out=grads[2 * i])
+        g.sum(axis=-2, out=grads[2 * i + 1])
         if i > 0:
-            g = (g @ params[2 * i].T) * (acts[i] > 0)
-    return float(np.dot(md.ravel().astype(np.float64), diff.ravel())) / denom
-
-
-@dataclass
-class AdamState:
-    """First and second moments and the step count."""
-
-    m: list[np.ndarray]
-    v: list[np.ndarray]
-    t: int = 0
-
-    @staticmethod
-    def zeros_like(params: list[np.ndarray]) -> "AdamState":
-        return AdamState([np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params], 0)
+            g = (g @ np.swapaxes(params[2 * i], -2, -1)) * (acts[i] > 0)
+    return (md * diff).sum(axis=(-2, -1), dtype=np.float64) / denom
 
 
 @dataclass
@@ -109,58 +97,68 @@ class EarlyStopping:
 
 
 def _views(flat: np.ndarray, shapes: list[tuple[int, ...]]) -> list[np.ndarray]:
+    """Layer arrays of each row of parameters."""
     out, i = [], 0
     for shape in shapes:
         size = int(np.prod(shape))
-        out.append(flat[i:i + size].reshape(shape))
+        out.append(flat[:, i:i + size].reshape(len(flat), *shape))
         i += size
     return out
 
 
-def run_epoch(params, adam: AdamState, cfg: AdamConfig, x, y, mask, batch_size: int,
-              rng: np.random.Generator) -> tuple[float, int]:
-    """One pass over the rows in a fresh random order, in batches; returns
-    the sum of batch losses and the number of batches.
-
-    Parameters, gradients and Adam moments live in single flat buffers
-    (the layer arrays are views into them), so each Adam update is a few
-    vectorised operations over all parameters at once."""
-    shapes = [p.shape for p in params]
-    flat_p, flat_m, flat_v = flatten(params), flatten(adam.m), flatten(adam.v)
-    flat_g = np.zeros_like(flat_p)
-    p_views, g_views = _views(flat_p, shapes), _views(flat_g, shapes)
-    tmp = np.empty_like(flat_p)
-    b1, b2 = cfg.beta1, cfg.beta2
-    n = x.shape[0]
-    order = rng.permutation(n)
-    # One gather per epoch; batches are then contiguous slices.
-    xs, ys, ms = x[order], y[order], mask[order]
-    total, batches = 0.0, 0
-    for start in range(0, n, batch_size):
-        part = slice(start, start + batch_size)
-        total += batch_gradients(p_views, g_views, xs[part], ys[part], ms[part])
-        adam.t += 1
-        t = adam.t
-        alpha = cfg.lr * np.sqrt(1.0 - b2 ** t) / (1.0 - b1 ** t)
-        flat_m *= b1
-        flat_m += (1.0 - b1) * flat_g
-        flat_v *= b2
-        np.multiply(flat_g, flat_g, out=tmp)
-        tmp *= (1.0 - b2)
-        flat_v += tmp
-        np.sqrt(flat_v, out=tmp)
+@dataclass
+class Stack:
+    """Networks of equal shape that train side by side, each on a shard of its
+    own: one row of parameters and Adam moments for each, so a step is a few
+    vectorised operations for all of them."""
+
+    shapes: list[tuple[int, ...]]
+    params: np.ndarray
+    m: np.ndarray
+    v: np.ndarray
+    t: np.ndarray
+
+    def step(self, n: int, cfg: AdamConfig, x: np.ndarray, y: np.ndarray, mask: np.ndarray) -> np.ndarray:
+        """One Adam step of the first ``n`` networks; their batch losses."""
+        params, m, v = self.params[:n], self.m[:n], self.v[:n]
+        grad, tmp = np.empty_like(params), np.empty_like(params)
+        loss = batch_gradients(_views(params, self.shapes), _views(grad, self.shapes), x, y, mask)
+        self.t[:n] += 1
+        t = self.t[:n, None]
+        alpha = (cfg.lr * np.sqrt(1.0 - cfg.beta2 ** t) / (1.0 - cfg.beta1 ** t)).astype(params.dtype)
+        m *= cfg.beta1
+        np.multiply(grad, 1.0 - cfg.beta1, out=tmp)
+        m += tmp
+        v *= cfg.beta2
+        np.multiply(grad, grad, out=tmp)
+        tmp *= 1.0 - cfg.beta2
+        v += tmp
+        np.sqrt(v, out=tmp)
         tmp += cfg.eps
-        np.divide(flat_m, tmp, out=tmp)
+        np.divide(m, tmp, out=tmp)
         tmp *= alpha
-        flat_p -= tmp
-        batches += 1
-    for dst, src in zip(params, p_views):
-        dst[...] = src
-    for dst, src in zip(adam.m, _views(flat_m, shapes)):
-        dst[...] = src
-    for dst, src in zip(adam.v, _views(flat_v, shapes)):
-        dst[...] = src
-    return total, batches
+        params -= tmp
+        return loss
+
+
+def run_epoch(stack: Stack, cfg: AdamConfig, shards: list[tuple[np.ndarray, np.ndarray, np.ndarray]], batch_size: int,
+              rngs: list[np.random.Generator]) -> tuple[np.ndarray, np.ndarray]:
+    """One pass of every network over its shard (x, y, mask) in a fresh random
+    order, in batches; the sums of their batch losses and numbers of batches.
+
+    Shards come in falling order of size. A shorter one is filled up with masked
+    rows, which have no part in losses or gradients, and rests when it is done."""
+    sizes = np.array([len(x) for x, _, _ in shards])
+    filled = [np.zeros((len(shards), sizes[0], a.shape[1]), np.float32) for a in shards[0]]
+    for i, (shard, rng) in enumerate(zip(shards, rngs)):
+        order = rng.permutation(sizes[i])
+        for whole, part in zip(filled, shard):
+            whole[i, : sizes[i]] = part[order]
+    total = np.zeros(len(shards))
+    for start in range(0, sizes[0], batch_size):
+        n = int((sizes > start).sum())
+        total[:n] += stack.step(n, cfg, *(a[:n, start:start + batch_size] for a in filled))
+    return total, -(-sizes // batch_size)
 
 
 def flatten(arrays: list[np.ndarray]) -> np.ndarray:

@@ -4,9 +4,9 @@ Training data is one row per unit (x, y, mask as float arrays), optionally
 with key columns: each distinct key value gets its own model, so the 50
 bootstrap replicates train side by side in the same Spark jobs.
 
-Rows are hash-partitioned once by (key, shard) and persisted. Each round,
-``applyInPandas`` runs one task per (key, shard): the task orders its rows by
-a stable id and runs ``epochs_per_round`` epochs of Adam steps in NumPy, each on
+Rows are dealt once to as many tasks as the cluster runs at a time, sorted by
+(key, shard) and a stable id, and persisted. Each round, a task goes through its
+shards and runs ``epochs_per_round`` epochs of Adam steps in NumPy for each, on
 freshly shuffled batches of ``batch_size`` rows. Spark then averages the shards'
 parameters of every epoch weighted by rows and pools its batch losses; early
 stopping follows the pooled loss, and the next round starts from the last
@@ -23,7 +23,9 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -32,13 +34,15 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from panelfx.functions import network as N
-from panelfx.functions.frames import partition_labels
 from panelfx.functions.hashing import seed_for
 from panelfx.session import ship_package
 
 ROWS_PER_SHARD = 512
+# Shards that a task trains side by side.
+STACKED = 8
 
 
 @dataclass
@@ -103,34 +107,56 @@ def _key_tuple(row, keys: list[str]) -> tuple:
     return tuple(row[k] for k in keys)
 
 
-def _arrays(pdf: pd.DataFrame, col: str) -> np.ndarray:
-    return np.stack([np.asarray(v, dtype=np.float32) for v in pdf[col].to_numpy()])
+def _matrix(parts: list[pa.RecordBatch], col: str) -> np.ndarray:
+    return np.concatenate([p.column(col).flatten().to_numpy(zero_copy_only=False).reshape(p.num_rows, -1) for p in parts])
 
 
-def _train_task_factory(keys: list[str], order_col: str, cfg: TrainConfig, sizes: list[int], bc_state):
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[list[pa.RecordBatch]]:
+    """Rows of one shard at a time; they follow each other in the batches."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        shard = batch.column("gid").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(shard)) + 1), len(shard)]
+        for start, stop in zip(cuts, cuts[1:]):
+            if held and stop > start and held[0].column("gid")[0].as_py() != shard[start]:
+                yield held
+                held = []
+            if stop > start:
+                held.append(batch.slice(start, stop - start))
+    if held:
+        yield held
+
+
+def _train_task_factory(keys: list[str], cfg: TrainConfig, sizes: list[int], bc_state, out_schema: pa.Schema):
     shapes = N.param_shapes(sizes)
     adam_cfg = N.AdamConfig(lr=cfg.lr)
 
-    def task(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_col, kind="mergesort")
-        key = tuple(pdf.iloc[0][k] for k in keys)
-        key = tuple(int(k) if isinstance(k, (np.integer,)) else k for k in key)
-        shard = int(pdf.iloc[0]["shard"])
-        st = bc_state.value[key]
-        x, y, mask = _arrays(pdf, "x"), _arrays(pdf, "y"), _arrays(pdf, "mask")
-        params = N.unflatten(np.asarray(st["params"]), shapes)
-        adam = N.AdamState(N.unflatten(np.asarray(st["m"]), shapes), N.unflatten(np.asarray(st["v"]), shapes),
-                           int(st["t"]))
-        first = int(st["epoch"]) + 1
-        last = min(cfg.max_epochs, first + cfg.epochs_per_round - 1)
-        rows = []
-        for epoch in range(first, last + 1):
-            rng = np.random.default_rng(seed_for(cfg.seed, "epoch", *key, shard, epoch))
-            total, batches = N.run_epoch(params, adam, adam_cfg, x, y, mask, cfg.batch_size, rng)
-            # Only the next round needs the moments, so only the last epoch carries them.
-            kept = [*params, *adam.m, *adam.v] if epoch == last else params
-            rows.append((*key, epoch, x.shape[0], total, batches, N.flatten(kept), adam.t))
-        return pd.DataFrame(rows, columns=[*keys, "epoch", "n_rows", "loss_sum", "n_batches", "state", "t"])
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Trains the task's shards, ``STACKED`` at a time. Shards of one model
+        are averaged here already, so what leaves the task doesn't grow with them."""
+        sums: dict[tuple, list] = {}
+        shards = _shards(batches)
+        while held := [*islice(shards, STACKED)]:
+            held.sort(key=lambda parts: -sum(p.num_rows for p in parts))
+            known = [(tuple(p[0].column(k)[0].as_py() for k in keys), p[0].column("shard")[0].as_py()) for p in held]
+            data = [tuple(_matrix(p, c).astype(np.float32, copy=False) for c in ("x", "y", "mask")) for p in held]
+            states = [bc_state.value[key] for key, _ in known]
+            stack = N.Stack(shapes, *(np.array([st[k] for st in states], np.float32) for k in ("params", "m", "v")), np.array([st["t"] for st in states]))
+            # All models that are still open have seen the same number of epochs.
+            first = int(states[0]["epoch"]) + 1
+            last = min(cfg.max_epochs, first + cfg.epochs_per_round - 1)
+            for epoch in range(first, last + 1):
+                rngs = [np.random.default_rng(seed_for(cfg.seed, "epoch", *key, shard, epoch)) for key, shard in known]
+                losses, n_batches = N.run_epoch(stack, adam_cfg, data, cfg.batch_size, rngs)
+                for i, (key, _) in enumerate(known):
+                    # Only the next round needs the moments, so only the last epoch carries them.
+                    state = np.concatenate([stack.params[i], stack.m[i], stack.v[i]] if epoch == last else [stack.params[i]]).astype(float)
+                    n, loss, count, total, t = sums.get((key, epoch), (0, 0.0, 0, 0.0, 0))
+                    rows = len(data[i][0])
+                    sums[key, epoch] = [n + rows, loss + float(losses[i]), count + int(n_batches[i]), total + state * rows, max(t, int(stack.t[i]))]
+        for (key, epoch), (n, loss, count, state, t) in sums.items():
+            values = [*key, epoch, n, loss, count, (state / n).astype(np.float32), t]
+            yield pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(values, out_schema)], schema=out_schema)
 
     return task
 
@@ -158,20 +184,18 @@ class MaskedAutoencoder:
         sizes = [int(per_key[0]["dx"]), *cfg.hidden, int(per_key[0]["dy"])]
         n_shards = max(1, math.ceil(max(counts.values()) / cfg.rows_per_shard))
         shard_expr = F.pmod(F.xxhash64(F.col(order_col)), F.lit(n_shards)).cast("int") if n_shards > 1 else F.lit(0)
-        # Each (key, shard) group gets a label that hash-partitions to a
-        # partition of its own: every group is one task, and grouping by the
-        # label needs no further exchange across training rounds.
+        # Tasks train equally many shards, those of one model next to each other:
+        # the task averages them, and little is left to average between tasks.
         key_ids = {key: i for i, key in enumerate(sorted(counts, key=repr))}
         n_groups = len(key_ids) * n_shards
-        labels = partition_labels(spark, n_groups)
+        n_tasks = min(n_groups, 2 * spark.sparkContext.defaultParallelism)
         key_expr = F.concat_ws("\u0001", *[F.col(k).cast("string") for k in keys])
         id_map = F.create_map(*[x for key, i in key_ids.items()
                                 for x in (F.lit("\u0001".join(str(v) for v in key)), F.lit(i))])
-        label_of = F.element_at(F.array(*[F.lit(v) for v in labels]),
-                                (F.element_at(id_map, key_expr) * F.lit(n_shards) + F.col("shard") + 1).cast("int"))
         data = (features.select(*keys, order_col, "x", "y", "mask").withColumn("shard", shard_expr)
-                .withColumn("gid", label_of)
-                .repartition(n_groups, "gid")
+                .withColumn("gid", F.element_at(id_map, key_expr).cast("long") * n_shards + F.col("shard"))
+                .repartitionById(n_tasks, F.floor(F.col("gid") * n_tasks / n_groups).cast("int"))
+                .sortWithinPartitions("gid", order_col)
                 .persist(StorageLevel.MEMORY_AND_DISK))
         state = {}
         for key in counts:
@@ -192,7 +216,7 @@ class MaskedAutoencoder:
         try:
             while active:
                 bc = spark.sparkContext.broadcast({k: state[k] for k in active})
-                task = _train_task_factory(keys, order_col, cfg, sizes, bc)
+                task = _train_task_factory(keys, cfg, sizes, bc, to_arrow_schema(out_schema))
                 part = data
                 if len(active) < len(counts):
                     cond = F.lit(False)
@@ -202,7 +226,7 @@ class MaskedAutoencoder:
                             c = c & (F.col(k) == F.lit(v))
                         cond = cond | c
                     part = data.where(cond)
-                rounds = part.groupBy("gid").applyInPandas(task, out_schema)
+                rounds = part.mapInArrow(task, out_schema)
                 active = self._average_round(rounds, keys, state, stoppers, histories, finals)
                 bc.unpersist()
         finally:

@@ -24,7 +24,7 @@ def test_features_match_sql(spark, data_root, scale):
 
 def test_busy_customer_is_spread_over_tasks(spark, capsys):
     # Made-up payments of one customer, one a minute.
-    rows = spark.range(5000).select(F.col("id").alias("txn_id"), F.lit(1).alias("customer_id"), F.timestamp_seconds(F.col("id") * 60).alias("ts"), F.lit(0.1).alias("amount"))
+    rows = spark.range(5000).select(F.col("id").alias("txn_id"), (F.col("id") % 1).alias("customer_id"), F.timestamp_seconds(F.col("id") * 60).alias("ts"), F.lit(0.1).alias("amount"))
     found = velocity_features(rows, sliced_above=100)
     found.explain()
     assert re.search(r"hashpartitioning\(customer_id#\d+, slice#\d+", capsys.readouterr().out)
