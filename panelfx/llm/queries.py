@@ -76,9 +76,9 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     id_type = pages.schema["page_id"].dataType
     captures = warc.assemble_captures(warc.read_records(spark, path))
     return captures.select(
-        F.col("metadata.fields")["page-id"].cast(id_type).alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
+        F.col("metadata.fields")["page-id"].try_cast(id_type).alias("page_id"), F.col("response.payload_bytes").alias("payload_bytes"),
         F.col("response.payload_digest").alias("payload_digest"), F.col("response.kind").alias("record_type"),
-        F.col("metadata.fields")["first-page-id"].cast(id_type).alias("refers_to"))
+        F.col("metadata.fields")["first-page-id"].try_cast(id_type).alias("refers_to"))
 
 
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:

@@ -75,6 +75,20 @@ def bloom_filter(urls: DataFrame, url: str, blocks: int) -> DataFrame:
     return urls.select(_block(hashed, blocks).alias("block"), *words).groupBy("block").agg(*(F.bit_or(f"w{i}").alias(f"w{i}") for i in range(WORDS)))
 
 
+def maybe_listed(rows: DataFrame, key: str, listed: DataFrame, listed_key: str) -> DataFrame:
+    """Adds ``possible`` to ``rows``: true wherever ``key`` is one of the distinct
+    ``listed_key``, and for about 1 in 1,000 others."""
+    blocks = max(1, -(-listed.count() // BLOCK_LOAD))
+    words = bloom_filter(listed, listed_key, blocks)
+    if blocks * (WORDS * 4 + 8) <= BROADCAST_BYTES:
+        words = F.broadcast(words)
+    hashed, passes = F.xxhash64(key), F.lit(True)
+    for i, bit in enumerate(_bits(hashed)):
+        passes &= F.col(f"w{i}").bitwiseAND(bit) != 0
+    tested = rows.withColumn("block", _block(hashed, blocks)).join(words, "block", "left")
+    return tested.withColumn("possible", F.coalesce(passes, F.lit(False))).drop("block", *(f"w{i}" for i in range(WORDS)))
+
+
 def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[SiteRule], id_col: str = "page_id", url_col: str = "url", listed_col: str = "url") -> DataFrame:
     """``allow`` or ``block`` for every row of ``pages``.
 
@@ -86,23 +100,12 @@ def judge_urls(pages: DataFrame, listed: DataFrame, rules: Sequence[SiteRule], i
     count for nothing; with an empty list only rules block. Other columns play
     no part."""
     canon = listed.select(canonical_url(F.col(listed_col)).alias("canon")).where("canon != ''").distinct()
-    count = canon.count()
-    blocks = max(1, -(-count // BLOCK_LOAD))
-    words = bloom_filter(canon, "canon", blocks)
-    if blocks * (WORDS * 4 + 8) <= BROADCAST_BYTES:
-        words = F.broadcast(words)
-
     url = F.col(url_col)
     host, path = url_host(url), url_path(url)
     seen = pages.select(
         F.col(id_col).alias("id"), host.alias("host"), path.alias("path"), canonical_url(url).alias("canon"),
         _first_rule(host, path, rules, lambda r: r.host + r.path).alias("rule"), _first_rule(host, path, rules, lambda r: r.verdict).alias("by_rule"))
-    hashed = F.xxhash64("canon")
-    tested = seen.withColumn("block", _block(hashed, blocks)).join(words, "block", "left")
-    passes = F.lit(True)
-    for i, bit in enumerate(_bits(hashed)):
-        passes &= F.col(f"w{i}").bitwiseAND(bit) != 0
-    tested = tested.withColumn("possible", F.coalesce(passes, F.lit(False)) & (F.col("canon") != ""))
+    tested = maybe_listed(seen, "canon", canon, "canon").withColumn("possible", F.col("possible") & (F.col("canon") != ""))
     columns = ["id", "host", "path", "rule", "by_rule", "listed"]
     hits = tested.where("possible").join(canon.withColumn("known", F.lit(True)), "canon", "left").withColumn("listed", F.col("known").isNotNull())
     judged = hits.select(columns).unionAll(tested.where("NOT possible").withColumn("listed", F.lit(False)).select(columns))

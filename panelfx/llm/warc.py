@@ -15,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelfx.llm.url_filter import maybe_listed
 from panelfx.session import ship_package
 
 END = "\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORDS_PER_FILE = 3000
+# Pages of at most so many bytes, and how many of them a file holds: about 64 MB.
+FILE_SIZES = ((64 << 10, 1000), (1 << 20, 64), (None, 1))
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
@@ -42,46 +44,77 @@ def _record(kind: Column | str, record_id: Column, uri: Column, date: str, more:
         F.octet_length(block).cast("string"), F.lit(END + END), block)
 
 
+def _safe_address(url: Column) -> Column:
+    """The address with white space and control characters percent-encoded."""
+    plain = F.regexp_replace(F.coalesce(url, F.lit("")), "%(?![0-9A-Fa-f]{2})", "%25")
+    safe = plain
+    for code in (*range(0x21), 0x7F):
+        safe = F.replace(safe, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+    return F.when(plain.rlike(r"[\x00-\x20\x7f]"), safe).otherwise(plain)
+
+
+def _with_first(rows: DataFrame, revisit_bytes: int) -> DataFrame:
+    """``rows`` with ``copy``, which numbers rows that are equal throughout, and
+    ``first``, the earlier capture that a row revisits (null: none).
+
+    Only payloads that may occur twice are looked at more closely. Their texts
+    travel once for each task and payload, whatever the number of copies."""
+    columns = ["id", "uri", "digest", "size"]
+    repeated = rows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
+    tested = maybe_listed(rows, "digest", repeated, "digest")
+    single = tested.where("NOT possible").select(*columns, F.lit(0).cast("long").alias("copy"), "html")
+    several = tested.where("possible")
+    copies = several.groupBy(*columns).agg(F.count("*").alias("n")).select(*columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)).alias("copy"))
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "uri", "copy")
+    firsts = copies.groupBy("digest").agg(F.min(order).alias("first"))
+    told = copies.join(firsts, "digest").withColumn("first", F.when((F.col("size") >= revisit_bytes) & (F.col("first") != order), F.col("first")))
+    texts = several.groupBy("digest").agg(F.first("html").alias("html"))
+    whole = told.where("first IS NULL").join(texts, "digest")
+    both = whole.select(*columns, "copy", "html", "first").unionByName(told.where("first IS NOT NULL").withColumn("html", F.lit("")))
+    return both.unionByName(single.withColumn("first", F.lit(None).cast(both.schema["first"].dataType)))
+
+
 def write_archive(
     pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
     revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
 ) -> None:
-    """Writes three records for each page to gzipped WARC files in the folder
-    ``path``.
+    """Writes three records for each page to gzipped WARC files below the folder
+    ``path``. A file holds about 64 MB, or a single longer page.
 
     The payload is the page's text in UTF-8; null is an empty payload. Of pages
     with equal payloads of at least ``revisit_bytes`` bytes, that with the
     smallest id is the response and the others revisit it; smaller payloads are
     always written out. White space and control characters in an address are
-    percent-encoded, and a null address is written as an empty one. Rows that are
-    equal in id, address and text are one capture. Other columns play no part."""
+    percent-encoded, and a null address is written as an empty one. A null id is
+    left out of the metadata and counts as the largest. Every row is a capture of
+    its own, also if it is equal to others. Other columns play no part."""
     html = F.coalesce(F.col(html_col), F.lit(""))
-    plain = F.regexp_replace(F.coalesce(F.col(url_col), F.lit("")), "%(?![0-9A-Fa-f]{2})", "%25")
-    safe = plain
-    for code in (*range(0x21), 0x7F):
-        safe = F.replace(safe, F.lit(chr(code)), F.lit(f"%{code:02X}"))
-    uri = F.when(plain.rlike(r"[\x00-\x20\x7f]"), safe).otherwise(plain)
-    rows = pages.select(F.col(id_col).alias("id"), uri.alias("uri"), html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"))
-    rows = rows.withColumn("name", F.sha2(F.concat_ws("\n", F.col("id").cast("string"), "uri", "digest"), 256))
-    first = rows.where(F.col("size") >= revisit_bytes).groupBy("digest").agg(F.min(F.struct("id", "name")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    told = rows.join(first.select("digest", "first"), "digest", "left")
-    again = F.col("first").isNotNull() & (F.col("first.name") != F.col("name"))
-
-    answer = F.concat(F.lit("urn:sha256:"), F.col("name"))
+    rows = pages.select(F.col(id_col).alias("id"), _safe_address(F.col(url_col)).alias("uri"), html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"))
+    longest = rows.agg(F.max("size")).first()[0] or 0
+    told = _with_first(rows, revisit_bytes)
+    name = lambda at: F.sha2(F.concat_ws("\n", F.coalesce(F.col(f"{at}id").cast("string"), F.lit("-")), f"{at}uri", "digest", F.col(f"{at}copy").cast("string")), 256)
+    again = F.col("first").isNotNull()
+
+    answer = F.concat(F.lit("urn:sha256:"), name(""))
     concurrent = F.concat(F.lit("WARC-Concurrent-To: <"), answer, F.lit(f">{END}"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "), F.col("size").cast("string"), F.lit(END + END))
     response = _record(
         F.when(again, "revisit").otherwise("response"), answer, F.col("uri"), date,
         [F.concat(F.lit("WARC-Payload-Digest: sha1:"), base32_digest(F.col("digest")), F.lit(END)),
-         F.when(again, F.concat(F.lit(f"WARC-Profile: {REVISIT}{END}WARC-Refers-To: <urn:sha256:"), F.col("first.name"), F.lit(f">{END}"))).otherwise("")],
+         F.when(again, F.concat(F.lit(f"WARC-Profile: {REVISIT}{END}WARC-Refers-To: <urn:sha256:"), name("first."), F.lit(f">{END}"))).otherwise("")],
         "application/http; msgtype=response", F.concat(http, F.when(again, "").otherwise(F.col("html"))))
     request = _record("request", F.concat(answer, F.lit(":request")), F.col("uri"), date, [concurrent], "application/http; msgtype=request",
                       F.concat(F.lit("GET "), F.col("uri"), F.lit(f" HTTP/1.1{END}{END}")))
+    field = lambda label, value: F.coalesce(F.concat(F.lit(f"{label}: "), value.cast("string"), F.lit(END)), F.lit(""))
     metadata = _record("metadata", F.concat(answer, F.lit(":metadata")), F.col("uri"), date, [concurrent], "application/warc-fields",
-                       F.concat(F.lit("page-id: "), F.coalesce(F.col("id").cast("string"), F.lit("")), F.lit(END),
-                                F.when(again, F.concat(F.lit("first-page-id: "), F.coalesce(F.col("first.id").cast("string"), F.lit("")), F.lit(END))).otherwise("")))
-    told.select(F.explode(F.array(request, response, metadata)).alias("value")).write.option("lineSep", END + END).option("compression", "gzip").option(
-        "maxRecordsPerFile", RECORDS_PER_FILE).mode("errorifexists").text(path)
+                       F.concat(field("page-id", F.col("id")), field("first-page-id", F.col("first.id"))))
+    above = -1
+    for limit, number in FILE_SIZES:
+        if above < longest:
+            sized = told.where((F.col("size") > above) & (F.lit(True) if limit is None else F.col("size") <= limit))
+            records = sized.select(F.explode(F.array(request, response, metadata)).alias("value"))
+            records.write.option("lineSep", END + END).option("compression", "gzip").option("maxRecordsPerFile", 3 * number).mode("errorifexists").text(f"{path}/above{above + 1}")
+        above = limit
 
 
 def _headers(block: bytes) -> dict[str, str]:
@@ -121,7 +154,7 @@ _FIELDS = {"record_id": pa.string(), "kind": pa.string(), "uri": pa.string(), "c
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each record of the WARC files in a folder."""
+    """One row for each record of the WARC files in a folder and below it."""
     ship_package(spark)
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +170,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                         held, size = [], 0
                 yield pa.RecordBatch.from_pylist(held, schema)
 
-    return spark.read.format("binaryFile").load(path).select("content").mapInArrow(
+    return spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("content").mapInArrow(
         records, "record_id string, kind string, uri string, concurrent_to string, refers_to string, payload_digest string, fields map<string, string>, payload binary, payload_bytes long")
 
 
