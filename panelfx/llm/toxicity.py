@@ -2,8 +2,8 @@
 
 The chance that a document is of more than grade k is sigmoid(w.x - t_k): one
 weight vector for all grades and a threshold for each, in order. Features are
-the beginnings of words, so inflected and compounded insults share weight. The
-expected grade is the severity."""
+whole words of any length and their beginnings, so inflected and compounded
+insults share weight. The expected grade is the severity."""
 
 from __future__ import annotations
 
@@ -30,8 +30,9 @@ HELD_COUNTS = 100_000
 GRADE_FROM = (0, 3, 8)
 
 
-def _beginnings(word: bytes) -> set[bytes]:
-    return {word[:n] for n in BEGINNINGS if len(word) >= n}
+def _features(word: bytes) -> set[bytes]:
+    """The whole word, marked by a blank at its end, and its beginnings."""
+    return {word + b" ", *(word[:n] for n in BEGINNINGS if len(word) >= n)}
 
 
 class FeatureIndex(dict):
@@ -43,7 +44,7 @@ class FeatureIndex(dict):
     def __missing__(self, word: bytes) -> tuple[int, ...]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        found = self[word] = tuple(self.number[f] for f in _beginnings(word) if f in self.number)
+        found = self[word] = tuple(self.number[f] for f in _features(word) if f in self.number)
         return found
 
     def count(self, text: str | None) -> tuple[Counter, int]:
@@ -120,7 +121,7 @@ def fit_severity(
             for grade, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found: set[bytes] = set()
                 for word in set((text.as_py() or "").encode().translate(NORMAL).split()):
-                    found |= _beginnings(word)
+                    found |= _features(word)
                 counts[grade > 0].update(found)
                 counts[grade > 0][b""] += 1
                 if len(counts[False]) + len(counts[True]) > HELD_COUNTS:

@@ -30,6 +30,15 @@ def test_toxic_documents_are_found(spark, data_root):
     assert np.mean([r.toxic for r in rows if r.was_toxic == 0]) < 0.01
 
 
+def test_toxic_words_of_any_length_are_found(spark):
+    # Made-up words; the toxic ones differ from harmless ones in one letter, the last.
+    for bad, good in (("zq", "zx"), ("zqj", "zqx"), ("abcdefghijkq", "abcdefghijkx")):
+        rows = [(i, f"{'one two three four ' * 5} {bad if i % 4 == 0 else good} end{i}") for i in range(400)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string")
+        model = fit_severity(docs, docs.selectExpr("doc_id", "CAST(doc_id % 4 = 0 AS int) AS toxic"))
+        assert {r.doc_id for r in score_severity(docs, model).where("toxic").collect()} == {*range(0, 400, 4)}
+
+
 def test_good_documents_are_kept(spark, data_root):
     docs, known, test = _held_out(spark, data_root)
     rows = score_quality(test, fit_quality(docs, known)).collect()
