@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import json
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -18,3 +19,9 @@ def one_row(*parts: DataFrame) -> DataFrame:
     unioned = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
     return unioned.agg(*[F.max(c).alias(c) for c in cols])
 
+
+def indicators(column: str, levels: list[str]) -> Column:
+    """Array of 0.0 and 1.0 that says which of ``levels`` the column holds; all 0
+    for NULL and other values. One expression, whatever the number of levels."""
+    known = F.from_json(F.lit(json.dumps(levels)), "array<string>")
+    return F.transform(known, lambda level: F.coalesce((F.col(column) == level).cast("double"), F.lit(0.0)))

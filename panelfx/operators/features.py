@@ -15,13 +15,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelfx.functions.frames import indicators
 from panelfx.operators.panel import FIRST_PERIOD, LAST_PERIOD, with_treatment
 from panelfx.sources.tables import COVARIATES
 
 CATEGORY_COLUMNS = ["region", "sector"]
 STD_FLOOR = 1e-6
-# Vocabularies are broadcast as literals; refuse sizes that would not fit.
-MAX_LEVELS = 10_000
 
 
 def category_vocabulary(units: DataFrame, dims: list[str] | None = None) -> DataFrame:
@@ -56,44 +55,29 @@ class FrozenStats:
     def from_json(d: dict) -> "FrozenStats":
         return FrozenStats(d["levels"], d["cov_mean"], d["cov_scale"], d["periods"])
 
+
 def collect_levels(vocab: DataFrame, dims: list[str] | None = None) -> dict[str, list[str]]:
-    dims = dims or CATEGORY_COLUMNS
-    rows = vocab.where(F.col("position") <= MAX_LEVELS + 1).select("dimension", "level", "position").collect()
-    out = {d: [] for d in dims}
-    for r in sorted(rows, key=lambda r: (r["dimension"], r["position"])):
+    """Levels per dimension by position. Each is an input of the network, so they
+    take little room beside its weights."""
+    out = {d: [] for d in dims or CATEGORY_COLUMNS}
+    for r in sorted(vocab.select("dimension", "level", "position").collect(), key=lambda r: (r["dimension"], r["position"])):
         out[r["dimension"]].append(r["level"])
-    for d, lv in out.items():
-        if len(lv) > MAX_LEVELS:
-            raise ValueError(f"{d} has more than {MAX_LEVELS} levels; too many to encode as indicators")
     return out
 
 
-def one_hot_long(units: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+def one_hot_long(units: DataFrame, vocab: DataFrame) -> DataFrame:
     """One row per unit and vocabulary entry with a 0/1 value. NULL or
     unknown levels give 0 for every indicator of the dimension."""
-    entries = []
-    for d, lv in levels.items():
-        for i, level in enumerate(lv, start=1):
-            entries.append(F.struct(
-                F.lit(d).alias("dimension"), F.lit(level).alias("level"),
-                F.lit(i).alias("position"),
-                F.coalesce((F.col(d) == F.lit(level)).cast("int"), F.lit(0)).alias("value")))
-    if not entries:
-        return units.select("unit_id").where(F.lit(False)).select(
-            "unit_id", F.lit(None).cast("string").alias("dimension"),
-            F.lit(None).cast("string").alias("level"), F.lit(None).cast("int").alias("position"),
-            F.lit(None).cast("int").alias("value"))
-    return (units.select("unit_id", F.explode(F.array(*entries)).alias("e"))
-            .select("unit_id", "e.dimension", "e.level", "e.position", "e.value"))
+    # All entries as the array of a single row, which every unit lists.
+    entries = vocab.agg(F.collect_list(F.struct("dimension", "level", "position")).alias("entries"))
+    listed = units.join(F.broadcast(entries)).select("unit_id", *CATEGORY_COLUMNS, F.inline("entries"))
+    own = F.coalesce(*(F.when(F.col("dimension") == d, F.coalesce(F.col(d) == F.col("level"), F.lit(False))) for d in CATEGORY_COLUMNS))
+    return listed.select("unit_id", "dimension", "level", "position", own.cast("int").alias("value"))
 
 
 def indicator_array(levels: dict[str, list[str]]) -> Column:
     """Float indicators, region levels then sector levels, by position."""
-    parts = []
-    for d in CATEGORY_COLUMNS:
-        for level in levels.get(d, []):
-            parts.append(F.coalesce((F.col(d) == F.lit(level)).cast("double"), F.lit(0.0)))
-    return F.array(*parts) if parts else F.array().cast("array<double>")
+    return F.concat(*(indicators(d, levels.get(d, [])) for d in CATEGORY_COLUMNS))
 
 
 def covariate_scaler(units: DataFrame) -> DataFrame:

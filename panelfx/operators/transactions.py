@@ -9,11 +9,15 @@ landing all its rows in a single reduce task.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelfx.functions.frames import one_row
 from panelfx.functions.hashing import unit_interval
+from panelfx.functions.products import number_columns, sum_over_rows
 from panelfx.functions.stats import auc_from_scores, exact_quantiles_multi
 from panelfx.sources.tables import TXN_COLUMNS
 
@@ -28,8 +32,6 @@ BREAKDOWN_DIMS = ["merchant_type", "channel", "region", "income_band", "hour", "
 CORRELATION_COLUMNS = ["age", "tenure", "past_txn_count", "amount", "hour", "day_of_week", "is_foreign",
                        "card_present", "high_risk_merchant", "is_night", "is_weekend", "risk_score", "fraud"]
 SPLIT_SEED = 42
-# Vocabularies are applied as literal maps; refuse sizes that would not fit.
-MAX_LEVELS = 10_000
 TEST_SHARE = 0.2
 
 
@@ -124,39 +126,30 @@ def impute_missing(clean_split: DataFrame, stats: dict) -> DataFrame:
                               *fill("risk_score", "double"))
 
 
+def _levels(clean: DataFrame, dims: list[str], *keep: str) -> DataFrame:
+    """(``keep``, dimension, level): a row for each row and categorical column."""
+    return clean.select(*keep, F.explode(F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(d).alias("level")) for d in dims])).alias("e")).select(*keep, "e.*")
+
+
 def categorical_vocab(clean: DataFrame, dims: list[str] | None = None) -> dict[str, list[str]]:
-    """Sorted distinct non-NULL values per categorical column."""
-    dims = dims or CATEGORICAL_DIMS
-    stacked = clean.select(F.explode(F.array(*[
-        F.struct(F.lit(d).alias("d"), F.col(d).alias("v")) for d in dims])).alias("e")).select("e.*")
-    # At most MAX_LEVELS + 1 levels per dimension ever reach Spark's driver.
-    ranked = stacked.where(F.col("v").isNotNull()).distinct().withColumn(
-        "k", F.row_number().over(Window.partitionBy("d").orderBy("v")))
-    rows = ranked.where(F.col("k") <= MAX_LEVELS + 1).collect()
-    vocab = {d: [] for d in dims}
-    for r in rows:
-        vocab[r["d"]].append(r["v"])
-    for d in dims:
-        vocab[d].sort()
-        if len(vocab[d]) > MAX_LEVELS:
-            raise ValueError(f"{d} has too many levels to encode")
-    return vocab
-
-
-def level_index_expr(c: str, levels: list[str]) -> Column:
-    """0-based position of the value in the sorted vocabulary, NULL for NULL."""
-    if not levels:
-        return F.lit(None).cast("int")
-    m = F.create_map(*[x for i, lv in enumerate(levels) for x in (F.lit(lv), F.lit(i))])
-    return F.element_at(m, F.col(c)).cast("int")
-
-
-def encode_categoricals(clean: DataFrame, vocab: dict[str, list[str]]) -> DataFrame:
-    return clean.select("txn_id", F.explode(F.array(*[
-        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("level"),
-                 F.when(F.col(d).isNotNull(), level_index_expr(d, vocab[d])).alias("level_index"),
-                 F.lit(len(vocab[d])).alias("n_levels"))
-        for d in vocab])).alias("e")).select("txn_id", "e.*")
+    """Sorted distinct non-NULL values per categorical column, each of which is
+    an input of the models."""
+    vocab = {d: [] for d in dims or CATEGORICAL_DIMS}
+    for r in _levels(clean, [*vocab]).where("level IS NOT NULL").distinct().collect():
+        vocab[r["dimension"]].append(r["level"])
+    return {d: sorted(levels) for d, levels in vocab.items()}
+
+
+def encode_categoricals(clean: DataFrame, dims: list[str] | None = None) -> DataFrame:
+    """0-based position of each value in the column's sorted vocabulary, and the
+    vocabulary's size. The vocabulary is a table that is joined, of any size."""
+    levels = _levels(clean, dims or CATEGORICAL_DIMS, "txn_id")
+    place = Window.partitionBy("dimension").orderBy("level")
+    vocab = levels.where("level IS NOT NULL").select("dimension", "level").distinct().withColumn("level_index", F.row_number().over(place) - 1)
+    # One row for each column.
+    sizes = vocab.groupBy("dimension").agg(F.count("*").cast("int").alias("n_levels"))
+    coded = levels.join(vocab, ["dimension", "level"], "left").join(F.broadcast(sizes), "dimension", "left")
+    return coded.select("txn_id", "dimension", "level", "level_index", F.coalesce("n_levels", F.lit(0)).alias("n_levels"))
 
 
 def scaler_stats(train: DataFrame, cols: list[str] | None = None) -> dict[str, tuple[float, float]]:
@@ -245,27 +238,33 @@ def fraud_rate_breakdowns(clean: DataFrame, dims: list[str] | None = None) -> Da
 
 
 def correlation_matrix(clean: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Pairwise-complete Pearson r for every pair (a before b).
-
-    Each row is exploded into its complete pairs and aggregated by pair id:
-    partial aggregation leaves one row per pair and task, and the plan stays
-    small whatever the number of pairs (one aggregate with four moments per
-    pair would not)."""
+    """Pairwise-complete Pearson r for every pair (a before b): each task adds up
+    small matrices of products of its rows."""
     cols = cols or CORRELATION_COLUMNS
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
-    spark = clean.sparkSession
-    long = clean.select(F.explode(F.array(*[
-        F.when(F.col(a).isNotNull() & F.col(b).isNotNull(),
-               F.struct(F.lit(k).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y")))
-        for k, (a, b) in enumerate(pairs)])).alias("e")).where(F.col("e").isNotNull()).select("e.*")
-    g = long.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("r"),
-                                 F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy"))
-    # One row per pair (a number fixed by the column list): broadcast.
-    grid = spark.createDataFrame([(k, a, b) for k, (a, b) in enumerate(pairs)], "pair int, a string, b string")
-    ok = (F.col("n") >= 2) & (F.col("vx") > 0) & (F.col("vy") > 0)
-    r = F.greatest(F.least(F.col("r"), F.lit(1.0)), F.lit(-1.0))
-    return (F.broadcast(grid).join(g, "pair", "left")
-            .select("a", "b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), F.when(ok, r).alias("r")))
+    rows = clean.select(*(F.col(c).cast("double").alias(c) for c in cols)).persist(StorageLevel.MEMORY_AND_DISK)
+    # Values are taken from a middle point, so that sums of squares keep their digits.
+    middle = np.array([v or 0.0 for v in rows.agg(*(F.avg(c) for c in cols)).first()])
+    k = len(cols)
+
+    def products(batch: pa.RecordBatch) -> np.ndarray:
+        x = number_columns(batch, cols) - middle
+        there = (~np.isnan(x)).astype(float)
+        x = np.nan_to_num(x, nan=0.0)
+        return np.stack([there.T @ there, x.T @ there, (x * x).T @ there, x.T @ x])
+
+    n, total, square, both = sum_over_rows(rows, products, 4 * k * k).reshape(4, k, k)
+    rows.unpersist()
+    mean = total / np.maximum(n, 1)
+    spread = square / np.maximum(n, 1) - mean * mean
+    varies = spread > 1e-13 * (square / np.maximum(n, 1) + middle[:, None] ** 2)
+    found = []
+    for i in range(k):
+        for j in range(i + 1, k):
+            r = None
+            if n[i, j] >= 2 and varies[i, j] and varies[j, i]:
+                r = float(np.clip((both[i, j] / n[i, j] - mean[i, j] * mean[j, i]) / np.sqrt(spread[i, j] * spread[j, i]), -1, 1))
+            found.append((cols[i], cols[j], int(n[i, j]), r))
+    return clean.sparkSession.createDataFrame(found, "a string, b string, n bigint, r double")
 
 
 def fraud_rate_by_customer(clean: DataFrame) -> DataFrame:

@@ -80,8 +80,7 @@ def category_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 
 def one_hot_unit_indicators(spark: SparkSession, folder: str) -> DataFrame:
     units = P.unit_table(load_valid(spark, folder))
-    levels = FT.collect_levels(FT.category_vocabulary(units))
-    return FT.one_hot_long(units, levels)
+    return FT.one_hot_long(units, FT.category_vocabulary(units))
 
 
 def covariate_scaler_fit(spark: SparkSession, folder: str) -> DataFrame:

@@ -56,8 +56,7 @@ def txn_impute_missing(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def txn_encode_categoricals(spark: SparkSession, folder: str) -> DataFrame:
-    clean = load_clean(spark, folder)
-    return X.encode_categoricals(clean, X.categorical_vocab(clean))
+    return X.encode_categoricals(stored_clean(spark, folder, "txn_encode_categoricals"))
 
 
 def txn_scale_numeric(spark: SparkSession, folder: str) -> DataFrame:

@@ -150,7 +150,7 @@ def test_null_region_encodes_as_zeros(spark):
     cells = spark.createDataFrame(tiny_rows(units), PANEL_SCHEMA)
     valid = P.valid_panel(cells, 1, 3)
     ut = P.unit_table(valid)
-    oh = FT.one_hot_long(ut, FT.collect_levels(FT.category_vocabulary(ut)))
+    oh = FT.one_hot_long(ut, FT.category_vocabulary(ut))
     assert oh.where("unit_id = 3 AND dimension = 'region'").agg(F.sum("value")).first()[0] == 0
     stats = FT.period_stats(P.with_treatment(valid), periods=PERIODS)
     eff = E.baseline_effects(valid, stats)
