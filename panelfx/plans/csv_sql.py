@@ -105,6 +105,9 @@ def _txn_ok(c: str) -> str:
     return f"({null} OR {ok})"
 
 
+# All white space.
+_BLANKS = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
 TXN_CSV_INGEST = r"""
 WITH l AS (
   SELECT file_name, line_no, regexp_replace(regexp_replace(line, '\r$', ''), '^\x{FEFF}', '') AS text FROM txn_csv_lines
@@ -113,7 +116,7 @@ WITH l AS (
   WHERE text <> '' AND text <> '""" + ",".join(_TXN_FIELDS) + r"""'
 ), f AS (
   SELECT file_name, line_no, len(raw) = 22 AND array_to_string(raw, ',') = text AS well_formed,
-         """ + ", ".join(f"trim({_unq(i + 1)}) AS {c}" for i, c in enumerate(_TXN_FIELDS)) + r"""
+         """ + ", ".join(f"trim({_unq(i + 1)}, {_BLANKS}) AS {c}" for i, c in enumerate(_TXN_FIELDS)) + r"""
   FROM s
 ), v AS (
   SELECT *, well_formed AND """ + " AND ".join(_txn_ok(c) for c in _TXN_FIELDS) + r""" AS ok FROM f

@@ -181,7 +181,7 @@ def parse_txn_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     df = df.withColumn("raw", split_fields(F.col("text")))
     df = df.select("file_name", "line_no", "text",
                    well_formed(F.col("raw"), len(TXN_FIELDS)).alias("wf"),
-                   *[F.trim(unquote(F.get(F.col("raw"), i))).alias(f"f_{name}") for i, name in enumerate(TXN_FIELDS)])
+                   *[F.trim(unquote(F.get(F.col("raw"), i)), F.lit(" \t\n\r\f\v")).alias(f"f_{name}") for i, name in enumerate(TXN_FIELDS)])
     df = df.select("*", *[_txn_null(F.col(f"f_{name}")).alias(f"n_{name}") for name in TXN_FIELDS],
                    parse_utc_timestamp(F.col("f_ts")).alias("ts_parsed"))
     f = {name: F.col(f"f_{name}") for name in TXN_FIELDS}

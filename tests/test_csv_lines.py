@@ -30,6 +30,7 @@ TXN = {
     f"3,5,2026-03-02T10:00:00.123Z,{REST}": "ts",
     f"4,5,2026-02-30 10:00:00,{REST}": "ts",
     f"5,5,2026-03-02 10:00:00,{REST.replace('12.50', '12.50.00')}": "amount",
+    f"7,\t5 ,2026-03-02 10:00:00,{REST.replace('POS', ' POS\t')}": None,
     f"6,5,2026-03-02 10:00:00,{REST}": "conflicting_key",
     f"6,6,2026-03-02 10:00:00,{REST}": "conflicting_key",
 }
@@ -48,3 +49,5 @@ def test_lines_are_typed_or_set_aside(spark, header, cases, ingest, key):
     if key == "unit_id":
         assert [kept[i].region for i in (2, 3)] == ["north, upper", 'say "north"']
         assert len(kept[4].region) == 1_000_000 and kept[5].region == '"' * 10_000 and kept[2].treat_time == 13
+    else:
+        assert kept[7].channel == "pos" and kept[7].customer_id == 5
