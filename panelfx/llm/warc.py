@@ -20,19 +20,16 @@ from panelfx.session import ship_package
 
 END = "\r\n"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-# Pages of at most so many bytes, and how many of them a file holds: about 64 MB.
-FILE_SIZES = ((64 << 10, 1000), (1 << 20, 64), (None, 1))
-_BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+# Pages of at most so many bytes, and how many of them a file holds: 256 MB at
+# most. Each class is a write of its own.
+FILE_SIZES = ((256 << 10, 1000), (4 << 20, 64), (None, 1))
 
 
 def base32_digest(digest: Column) -> Column:
-    """Bare base32 form of a SHA-1 in hex: each five hex digits are four
+    """Bare base32 form of a SHA-1 in hex: each ten hex digits are eight
     characters."""
-    parts = []
-    for i in range(1, 41, 5):
-        bits = F.conv(F.substring(digest, i, 5), 16, 10).cast("int")
-        parts += [F.substring(F.lit(_BASE32), F.shiftright(bits, s).bitwiseAND(31) + 1, F.lit(1)) for s in (15, 10, 5, 0)]
-    return F.concat(*parts)
+    parts = (F.lpad(F.conv(F.substring(digest, i, 10), 16, 32), 8, "0") for i in range(1, 41, 10))
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
 def _record(kind: Column | str, record_id: Column, uri: Column, date: str, more: list[Column], content: str, block: Column) -> Column:
@@ -47,20 +44,19 @@ def _record(kind: Column | str, record_id: Column, uri: Column, date: str, more:
 def _safe_address(url: Column) -> Column:
     """The address with white space and control characters percent-encoded."""
     plain = F.regexp_replace(F.coalesce(url, F.lit("")), "%(?![0-9A-Fa-f]{2})", "%25")
-    safe = plain
-    for code in (*range(0x21), 0x7F):
-        safe = F.replace(safe, F.lit(chr(code)), F.lit(f"%{code:02X}"))
+    codes = F.concat(F.sequence(F.lit(0), F.lit(0x20)), F.array(F.lit(0x7F)))
+    safe = F.aggregate(codes, plain, lambda text, code: F.replace(text, F.char(code), F.concat(F.lit("%"), F.lpad(F.hex(code), 2, "0"))))
     return F.when(plain.rlike(r"[\x00-\x20\x7f]"), safe).otherwise(plain)
 
 
-def _with_first(rows: DataFrame, revisit_bytes: int) -> DataFrame:
+def _with_first(rows: DataFrame, repeated: DataFrame, revisit_bytes: int) -> DataFrame:
     """``rows`` with ``copy``, which numbers rows that are equal throughout, and
     ``first``, the earlier capture that a row revisits (null: none).
 
-    Only payloads that may occur twice are looked at more closely. Their texts
-    travel once for each task and payload, whatever the number of copies."""
+    ``repeated`` holds the digests of payloads that occur twice or more; only rows
+    that may have one are looked at more closely. Their texts travel once for each
+    task and payload, whatever the number of copies."""
     columns = ["id", "uri", "digest", "size"]
-    repeated = rows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest")
     tested = maybe_listed(rows, "digest", repeated, "digest")
     single = tested.where("NOT possible").select(*columns, F.lit(0).cast("long").alias("copy"), "html")
     several = tested.where("possible")
@@ -79,7 +75,7 @@ def write_archive(
     revisit_bytes: int = 0, date: str = "1970-01-01T00:00:00Z",
 ) -> None:
     """Writes three records for each page to gzipped WARC files below the folder
-    ``path``. A file holds about 64 MB, or a single longer page.
+    ``path``. A file holds 256 MB of payloads at most, or a single longer page.
 
     The payload is the page's text in UTF-8; null is an empty payload. Of pages
     with equal payloads of at least ``revisit_bytes`` bytes, that with the
@@ -91,11 +87,12 @@ def write_archive(
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), _safe_address(F.col(url_col)).alias("uri"), html.alias("html"), F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"))
     longest = rows.agg(F.max("size")).first()[0] or 0
-    told = _with_first(rows, revisit_bytes)
     name = lambda at: F.sha2(F.concat_ws("\n", F.coalesce(F.col(f"{at}id").cast("string"), F.lit("-")), f"{at}uri", "digest", F.col(f"{at}copy").cast("string")), 256)
+    repeated = rows.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1").select("digest").persist()
+    told = _with_first(rows, repeated, revisit_bytes).withColumn("name", name(""))
     again = F.col("first").isNotNull()
 
-    answer = F.concat(F.lit("urn:sha256:"), name(""))
+    answer = F.concat(F.lit("urn:sha256:"), "name")
     concurrent = F.concat(F.lit("WARC-Concurrent-To: <"), answer, F.lit(f">{END}"))
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}Content-Length: "), F.col("size").cast("string"), F.lit(END + END))
     response = _record(
@@ -113,8 +110,9 @@ def write_archive(
         if above < longest:
             sized = told.where((F.col("size") > above) & (F.lit(True) if limit is None else F.col("size") <= limit))
             records = sized.select(F.explode(F.array(request, response, metadata)).alias("value"))
-            records.write.option("lineSep", END + END).option("compression", "gzip").option("maxRecordsPerFile", 3 * number).mode("errorifexists").text(f"{path}/above{above + 1}")
+            records.write.option("lineSep", END + END).option("compression", "gzip").option("maxRecordsPerFile", 3 * number).option("zlib.compress.level", "BEST_SPEED").mode("errorifexists").text(f"{path}/above{above + 1}")
         above = limit
+    repeated.unpersist()
 
 
 def _headers(block: bytes) -> dict[str, str]:
