@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 HOUR = 3_600_000_000        # microseconds
 SPANS = {"hour": HOUR, "day": 24 * HOUR, "week": 168 * HOUR}
 # A customer with more transactions than this is cut into slices.
-SLICED_ABOVE = 50_000
+SLICED_ABOVE = 10_000
 # At most this many customers are, so their list can be broadcast.
 MAX_SLICED = 10_000
 
