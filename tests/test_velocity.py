@@ -27,7 +27,7 @@ def test_busy_customer_is_spread_over_tasks(spark, capsys):
     rows = spark.range(5000).select(F.col("id").alias("txn_id"), (F.col("id") % 1).alias("customer_id"), F.timestamp_seconds(F.col("id") * 60).alias("ts"), F.lit(0.1).alias("amount"))
     found = velocity_features(rows, sliced_above=100)
     found.explain()
-    assert re.search(r"hashpartitioning\(customer_id#\d+, slice#\d+", capsys.readouterr().out)
+    assert re.search(r"hashpartitioning\(customer_id#\d+L?, slice#\d+", capsys.readouterr().out)
     for r in found.where("txn_id IN (0, 59, 60, 61, 4999)").collect():
         assert r.n_hour == min(r.txn_id, 60) and r.n_day == min(r.txn_id, 1440) and r.n_week == r.txn_id
         assert r.seconds_since_last == (60 if r.txn_id else None) and r.amount_week == (round(r.txn_id / 10, 2) if r.txn_id else None)
