@@ -15,6 +15,7 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ _NEVER = 1 << 60
 CACHED_WORDS, CACHED_CHARS = 300_000, 48
 # Symbols up to which a plain search for the next merge beats a heap.
 SHORT = 48
+# Tokens that are decoded at once.
+STRETCH = 4096
 
 
 def byte_characters() -> list[str]:
@@ -168,22 +171,25 @@ class TokenDecoder:
 
     def __init__(self, description: str):
         told = json.loads(description)
-        self.suffix = told["model"].get("end_of_word_suffix") or ""
-        tokens = {i: t for t, i in told["model"]["vocab"].items()} | {t["id"]: t["content"] for t in told["added_tokens"]}
-        self.tokens = [tokens.get(i, "") for i in range(max(tokens) + 1)]
-        self.spelled = [t.encode() for t in self.tokens]
+        suffix = told["model"].get("end_of_word_suffix") or ""
+        value = {c: b for b, c in enumerate(byte_characters())}
+        special = {t["id"]: t["content"] for t in told["added_tokens"]}
+        tokens = {i: t for t, i in told["model"]["vocab"].items()} | special
+        self.spelled, self.bytes = [b""] * (max(tokens) + 1), [b""] * (max(tokens) + 1)
+        for i, token in tokens.items():
+            self.spelled[i] = token.encode()
+            ends = bool(suffix) and token.endswith(suffix)
+            self.bytes[i] = token.encode() if i in special else bytes(value[c] for c in token.removesuffix(suffix if ends else "")) + b" " * ends
 
     def spell(self, packed: bytes) -> bytes:
         return b" ".join(map(self.spelled.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
     def text(self, ids: Iterable[int]) -> Iterator[str]:
-        """Text of each token; bytes of a character that is not complete wait."""
-        value = {c: b for b, c in enumerate(byte_characters())}
+        """Text of each stretch of tokens, a space after each word; bytes of a
+        character that is not complete wait for the next stretch."""
         state = codecs.getincrementaldecoder("utf-8")("replace")
-        for i in ids:
-            token = self.tokens[i]
-            ends = bool(self.suffix) and token.endswith(self.suffix)
-            yield state.decode(bytes(value[c] for c in token.removesuffix(self.suffix if ends else ""))) + " " * ends
+        for stretch in batched(ids, STRETCH):
+            yield state.decode(b"".join(map(self.bytes.__getitem__, stretch)))
         yield state.decode(b"", True)
 
 
@@ -191,7 +197,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, id_col:
     """Token ids of every whole text and the text decoded from them.
 
     Returns ``id_col``, ``n_tokens``, ``ids`` (binary: little-endian unsigned
-    32-bit integers) and ``decoded``. Null counts as the empty text, which has
+    32-bit integers), ``decoded`` (the tokens as the vocabulary spells them, one
+    space between them) and ``plain`` (readable text: lower-case, a space after
+    each word or mark). Null counts as the empty text, which has
     no tokens; repeated rows are encoded each for itself; other columns play no
     part. ``tokenizer_file`` is read on Spark's driver only; by default it is
     word_bpe_49k.json in the folder that TOKENIZER_DIR names."""
@@ -206,8 +214,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str | None = None, id_col:
             packed = [encoder.encode(t or "") for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary()),
-                 pa.array([decoder.spell(p).decode() for p in packed], pa.string())], ["id", "n_tokens", "ids", "decoded"])
+                 pa.array([decoder.spell(p).decode() for p in packed], pa.string()),
+                 pa.array(["".join(decoder.text(np.frombuffer(p, "<u4").tolist())) for p in packed], pa.string())], ["id", "n_tokens", "ids", "decoded", "plain"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    return source.mapInArrow(rows, f"id {id_type}, n_tokens long, ids binary, decoded string").withColumnRenamed("id", id_col)
+    return source.mapInArrow(rows, f"id {id_type}, n_tokens long, ids binary, decoded string, plain string").withColumnRenamed("id", id_col)

@@ -1,9 +1,9 @@
 """Document quality by co-training.
 
 Two classifiers look at different sides of a document: one at its words, one at
-its metadata and layout. In each round both label documents that have no label;
-what one is sure of trains the other. In the end their calibrated scores are
-combined to judge every document."""
+its metadata and layout. In each round both score all documents that have no
+label; what one is sure of trains the other. In the end their calibrated scores
+are combined to judge every document."""
 
 from __future__ import annotations
 
@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelfx.llm.frames import free_name
-from panelfx.session import ship_package
+from panelfx.session import ship_package, work_dir
 
 LEVELS = 12          # steps into which a measure is cut for a classifier
 HASHED = 16          # numbers that languages and sources are hashed to
+TERMS = 1 << 13      # numbers that words are hashed to
 
 
 def words_view(text: str) -> list[float]:
@@ -48,30 +49,63 @@ def page_view(text: str, lang: str | None, source: str | None) -> list[float]:
             float(bytes_[_MARK].max() / n), float(-(share * np.log(share)).sum()), *(float(zlib.crc32((v or "").encode()) % HASHED) for v in (lang, source))]
 
 
+_SHEET = "words array<double>, terms array<int>, page array<double>"
+
+
+def _sheet(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
+    """What the classifiers look at: measures and hashes of the words, and
+    measures of the page."""
+    words, terms, page = [], [], []
+    for text, lang, source in zip(texts, langs.to_pylist(), sources.to_pylist()):
+        text = text.as_py() or ""
+        words.append(words_view(text))
+        terms.append([*{zlib.crc32(w.encode()) % TERMS for w in set(text.lower().split())}])
+        page.append(page_view(text, lang, source))
+    doubles = pa.list_(pa.float64())
+    return pa.StructArray.from_arrays([pa.array(words, doubles), pa.array(terms, pa.list_(pa.int32())), pa.array(page, doubles)], ["words", "terms", "page"])
+
+
+def _measures(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
 @dataclass
-class Levels:
-    """Logistic regression on measures cut into levels."""
+class View:
+    """Logistic regression on measures cut into levels and on hashed words. A
+    document's words share a weight of 1 by the root of their number."""
     cuts: np.ndarray
     weights: np.ndarray
 
     @staticmethod
-    def cut(x: np.ndarray) -> np.ndarray:
-        return np.quantile(x, np.arange(1, LEVELS) / LEVELS, axis=0)
-
-    def _levels(self, x: np.ndarray) -> np.ndarray:
-        level = (x[:, None, :] >= self.cuts[None]).sum(axis=1)
-        return level + np.arange(x.shape[1]) * LEVELS
-
-    def score(self, x: np.ndarray) -> np.ndarray:
+    def over(measures: np.ndarray) -> View:
+        """A view without knowledge, its levels cut to hold equal numbers."""
+        return View(np.quantile(measures, np.arange(1, LEVELS) / LEVELS, axis=0), np.zeros(1 + TERMS + measures.shape[1] * LEVELS))
+
+    def entries(self, measures: np.ndarray, terms: pa.Array | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, feature and value of all that is not zero."""
+        n, m = measures.shape
+        level = (measures[:, None, :] >= self.cuts[None]).sum(axis=1) + np.arange(m) * LEVELS + 1 + TERMS
+        rows, features = [np.arange(n), np.repeat(np.arange(n), m)], [np.zeros(n, int), level.ravel()]
+        values = [np.ones(n + n * m)]
+        if terms is not None:
+            sizes = terms.value_lengths().to_numpy(zero_copy_only=False)
+            rows.append(np.repeat(np.arange(n), sizes))
+            features.append(1 + terms.flatten().to_numpy(zero_copy_only=False))
+            values.append(np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes))
+        return np.concatenate(rows), np.concatenate(features), np.concatenate(values)
+
+    def score(self, measures: np.ndarray, terms: pa.Array | None = None) -> np.ndarray:
         """Log odds of good quality."""
-        return self.weights[:-1][self._levels(x)].sum(axis=1) + self.weights[-1]
+        row, feature, value = self.entries(measures, terms)
+        return np.bincount(row, value * self.weights[feature], len(measures))
 
-    def fit(self, x: np.ndarray, good: np.ndarray, steps: int = 300) -> None:
-        level, n = self._levels(x), len(x)
-        w, g2 = np.zeros(x.shape[1] * LEVELS + 1), 1e-8
+    def fit(self, measures: np.ndarray, terms: pa.Array | None, good: np.ndarray, steps: int) -> None:
+        """Goes on from the weights so far."""
+        row, feature, value = self.entries(measures, terms)
+        w, n, g2 = self.weights.copy(), len(good), 1e-8
         for _ in range(steps):
-            miss = 1 / (1 + np.exp(-np.clip(w[:-1][level].sum(axis=1) + w[-1], -30, 30))) - good
-            g = np.append(np.bincount(level.ravel(), np.repeat(miss, x.shape[1]), len(w) - 1), miss.sum()) / n + 1e-4 * w
+            miss = 1 / (1 + np.exp(-np.clip(np.bincount(row, value * w[feature], n), -30, 30))) - good
+            g = np.bincount(feature, value * miss[row], len(w)) / n + 1e-4 * w
             g2 = g2 + g * g
             w -= 0.5 * g / np.sqrt(g2)
         self.weights = w
@@ -79,14 +113,24 @@ class Levels:
 
 @dataclass
 class QualityModel:
-    words: Levels
-    page: Levels
+    words: View
+    page: View
     combined: np.ndarray
 
-    def good(self, words: np.ndarray, page: np.ndarray) -> np.ndarray:
+    def views(self, sheet: pa.StructArray | pa.Table) -> np.ndarray:
+        """Log odds of good quality by the words and by the page."""
+        words, terms, page = _columns(sheet)
+        return np.column_stack([self.words.score(_measures(words), terms), self.page.score(_measures(page))])
+
+    def good(self, sheet: pa.StructArray) -> np.ndarray:
         """Chance of good quality from both views."""
-        a, b, c = self.combined
-        return 1 / (1 + np.exp(-np.clip(a * self.words.score(words) + b * self.page.score(page) + c, -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.views(sheet) @ self.combined[:2] + self.combined[2], -30, 30)))
+
+
+def _columns(sheet: pa.StructArray | pa.Table) -> list[pa.Array]:
+    if isinstance(sheet, pa.StructArray):
+        return [sheet.field(c) for c in ("words", "terms", "page")]
+    return [sheet[c].combine_chunks() for c in ("words", "terms", "page")]
 
 
 def _calibrated(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
@@ -100,64 +144,75 @@ def _calibrated(scores: np.ndarray, good: np.ndarray) -> np.ndarray:
     return np.append(np.maximum(w[:2], 0), w[2])
 
 
-def co_train(words: np.ndarray, page: np.ndarray, label: np.ndarray, rounds: int = 5, share: float = 0.05) -> QualityModel:
-    """Trains both views. ``label`` is 1, 0 or -1 (none). A fifth of the labels
-    is held out to calibrate. In each round a view hands over its surest
-    ``share`` of the unlabelled documents of either kind, in the proportion of
-    the labels."""
-    held = (np.arange(len(label)) % 5 == 0) & (label >= 0)
-    views = [(words, Levels(Levels.cut(words), np.zeros(0))), (page, Levels(Levels.cut(page), np.zeros(0)))]
-    own = [np.where(held, -1, label).astype(float) for _ in views]
-    good = float((label == 1).sum() / max(1, (label >= 0).sum()))
-    for round_ in range(rounds + 1):
-        for (x, model), told in zip(views, own):
-            model.fit(x[told >= 0], told[told >= 0])
-        if round_ == rounds:
+def _by_both_views(pool: DataFrame, model: QualityModel) -> DataFrame:
+    """Adds ``by_words`` and ``by_page``, the log odds of good quality."""
+    def scores(words: pa.Array, terms: pa.Array, page: pa.Array) -> pa.Array:
+        by = model.views(pa.StructArray.from_arrays([words, terms, page], ["words", "terms", "page"]))
+        return pa.StructArray.from_arrays([pa.array(by[:, 0]), pa.array(by[:, 1])], ["by_words", "by_page"])
+
+    both = F.arrow_udf(scores, "by_words double, by_page double")("words", "terms", "page")
+    return pool.withColumn("by", both).select("place", "words", "terms", "page", "by.*")
+
+
+def co_train(known: pa.Table, pool: DataFrame, rounds: int, share: float, max_told: int) -> QualityModel:
+    """Trains both views on ``known``, of which a fifth is held out to calibrate,
+    and on what they tell each other about ``pool``. In round r a view hands over
+    the surest r * ``share`` of the whole pool, good and bad in the proportion of
+    the labels; ``max_told`` of these, by a hash, are trained on."""
+    label = known["label"].to_numpy()
+    held = np.arange(len(label)) % 5 == 0
+    taught, tested = known.filter(pa.array(~held)), known.filter(pa.array(held))
+    good = float(label.mean())
+    model = QualityModel(*(View.over(_measures(_columns(taught)[i])) for i in (0, 2)), np.zeros(3))
+
+    def fit(for_words: pa.Table, for_page: pa.Table, steps: int) -> None:
+        words, terms, _ = _columns(for_words)
+        model.words.fit(_measures(words), terms, for_words["label"].to_numpy(), steps)
+        model.page.fit(_measures(_columns(for_page)[2]), None, for_page["label"].to_numpy(), steps)
+
+    fit(taught, taught, 150)
+    for round_ in range(1, rounds + 1):
+        scored = _by_both_views(pool, model)
+        part = min(1.0, share * round_)
+        cuts = scored.approxQuantile(["by_words", "by_page"], [part * (1 - good), 1 - part * good], 0.001)
+        if not all(cuts):
             break
-        for k, (x, model) in enumerate(views):
-            open_ = np.flatnonzero((own[1 - k] < 0) & (label < 0))
-            order = open_[np.argsort(model.score(x[open_]), kind="stable")]
-            n = int(share * len(order))
-            bad = round(n * (1 - good))
-            own[1 - k][order[:bad]] = 0
-            own[1 - k][order[len(order) - (n - bad) :]] = 1
-    (_, by_words), (_, by_page) = views
-    return QualityModel(by_words, by_page, _calibrated(np.column_stack([by_words.score(words[held]), by_page.score(page[held])]), label[held]))
+        told = [F.when(F.lit(low < high) & (F.col(by) >= high), 1).when(F.lit(low < high) & (F.col(by) <= low), 0).alias(f"told_{by}")
+                for by, (low, high) in zip(("by_words", "by_page"), cuts)]
+        sure = scored.select("place", "words", "terms", "page", *told).where("told_by_words IS NOT NULL OR told_by_page IS NOT NULL").orderBy("place").limit(max_told).toArrow()
 
+        def with_told(by: str) -> pa.Table:
+            more = sure.filter(sure[by].is_valid())
+            more = more.select(["words", "terms", "page"]).append_column("label", more[by].cast(pa.int32()))
+            return pa.concat_tables([taught.select(more.column_names), more.cast(taught.select(more.column_names).schema)])
 
-_VIEWS = "words array<double>, page array<double>"
-
-
-def _views(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
-    words, page = [], []
-    for text, lang, source in zip(texts, langs.to_pylist(), sources.to_pylist()):
-        text = text.as_py() or ""
-        words.append(words_view(text))
-        page.append(page_view(text, lang, source))
-    return pa.StructArray.from_arrays([pa.array(words, pa.list_(pa.float64())), pa.array(page, pa.list_(pa.float64()))], ["words", "page"])
+        fit(with_told("told_by_page"), with_told("told_by_words"), 40)
+    model.combined = _calibrated(model.views(tested), tested["label"].to_numpy())
+    return model
 
 
 def fit_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-    label_col: str = "quality", max_labelled: int = 20_000, max_unlabelled: int = 20_000,
+    label_col: str = "quality", max_labelled: int = 20_000, rounds: int = 3, share: float = 0.05, max_told: int = 10_000,
 ) -> QualityModel | None:
-    """Fits on at most ``max_labelled`` labelled and about ``max_unlabelled``
-    other documents, chosen by hashes of their ids. Labels are 1 (good) and 0;
-    others don't count. None if there are not both kinds of labels."""
-    ship_package(docs.sparkSession)
+    """Fits on at most ``max_labelled`` labelled documents, chosen by hashes of
+    their ids. All other documents are scored in each of the ``rounds``; at most
+    ``max_told`` of those labelled with confidence are trained on (see
+    ``co_train``). Labels are 1 (good) and 0; others don't count. None if there
+    are not at least five of both kinds."""
+    spark = docs.sparkSession
+    ship_package(spark)
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("named")).agg(F.min(label_col).cast("int").alias("label"))
     known = known.orderBy(F.xxhash64("named"), "named").limit(max_labelled)
-    every = docs.select(F.col(id_col).alias("named"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.col(source_col).alias("source"))
-    share = min(1.0, max_unlabelled / max(1, every.count()))
-    picked = F.pmod(F.xxhash64("named", F.lit("pool")), F.lit(1_000_000)) < int(share * 1_000_000)
-    sample = every.join(F.broadcast(known), "named", "left").where(F.col("label").isNotNull() | picked)
-    rows = sample.select("named", F.coalesce("label", F.lit(-1)).alias("label"), F.arrow_udf(_views, _VIEWS)("text", "lang", "source").alias("view")).select(
-        "named", "label", "view.*").collect()
-    rows.sort(key=lambda r: (str(r.named), r.words))
-    label = np.array([r.label for r in rows])
+    seen = docs.select(F.col(id_col).alias("named"), F.xxhash64(id_col, text_col).alias("place"), F.arrow_udf(_sheet, _SHEET)(text_col, lang_col, source_col).alias("sheet"))
+    path = work_dir(spark, "quality")
+    seen.join(F.broadcast(known), "named", "left").select("place", "label", "sheet.*").write.parquet(path)
+    sheet = spark.read.parquet(path)
+    taught = sheet.where("label IS NOT NULL").orderBy("place").limit(max_labelled).toArrow()
+    label = taught["label"].to_numpy()
     if min((label == 0).sum(), (label == 1).sum()) < 5:
         return None
-    return co_train(np.array([r.words for r in rows]), np.array([r.page for r in rows]), label)
+    return co_train(taught, sheet.where("label IS NULL"), rounds, share, max_told)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -168,9 +223,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text_col: str = "
     names = [free_name(docs, "quality"), free_name(docs, "keep")]
 
     def scores(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
-        views = _views(texts, langs, sources)
-        words, page = (np.array(views.field(i).to_pylist()) for i in (0, 1))
-        return pa.array(model.good(words, page) if len(words) else [], pa.float64())
+        return pa.array(model.good(_sheet(texts, langs, sources)) if len(texts) else [], pa.float64())
 
     quality = F.lit(None).cast("double") if model is None else F.arrow_udf(scores, "double")(text_col, lang_col, source_col)
     scored = docs.withColumn(names[0], quality)

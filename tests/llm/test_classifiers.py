@@ -46,6 +46,19 @@ def test_good_documents_are_kept(spark, data_root):
     assert np.mean([r.keep for r in rows if r.was_good == 0]) < 0.1
 
 
+def test_quality_is_learned_from_words_and_from_unlabelled_documents(spark):
+    # Made-up texts of equal shape. Half of the good and bad words stand in
+    # unlabelled documents only, whose source tells what they are.
+    def row(i):
+        good, new = i % 2, i >= 300
+        word = f"{'fine' if good else 'junk'}{'new' if new else 'old'}"
+        return i, f"{word} {'abcdefgh'[i % 8]}word text", "en", f"site{good}"
+    docs = spark.createDataFrame([row(i) for i in range(3000)], "doc_id long, text string, lang string, source string")
+    model = fit_quality(docs, docs.where("doc_id < 300").selectExpr("doc_id", "CAST(doc_id % 2 AS int) AS quality"), share=0.3)
+    unseen = docs.withColumn("source", F.lit(None).cast("string"))
+    assert score_quality(unseen, model).where("keep <> (doc_id % 2 = 1)").count() == 0
+
+
 def test_odd_inputs(spark):
     docs = spark.createDataFrame([(1, None, None, None, "a"), (2, "", "en", "s", "b"), (2, "", "en", "s", "b")], "doc_id int, text string, lang string, source string, severity string")
     labels = spark.createDataFrame([(1, None, 0), (9, 1, 1)], "doc_id int, toxic int, quality int")

@@ -68,6 +68,8 @@ def test_tokens_equal_the_library(spark):
         ids = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(found[i].ids, "<u4").tolist() == ids
         assert found[i].decoded == library.decode(ids, skip_special_tokens=False)
+        if text.isascii():
+            assert found[i].plain.replace(" ", "") == text.lower().translate(dict.fromkeys(b" \t\n\v\f\r"))
 
 
 def test_long_words_are_a_stream_and_text_comes_back():
