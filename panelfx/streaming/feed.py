@@ -57,37 +57,9 @@ def read_stream_table(spark: SparkSession, table: str, schema: T.StructType) ->
             .option("pathGlobFilter", "*.parquet").parquet(table))
 
 
-def _snapshots(spark: SparkSession, table: str) -> list[int]:
-    from panelfx.session import list_subdirs
-    return sorted(int(d.split("=", 1)[1]) for d in list_subdirs(spark, f"{table.rstrip('/')}/_snapshot")
-                  if d.startswith("upto=") and path_exists(spark, f"{table.rstrip('/')}/_snapshot/{d}/_SUCCESS"))
-
-
 def read_upsert_log(spark: SparkSession, table: str, schema: T.StructType, key: list[str]) -> DataFrame:
-    """Latest row per key of an upsert log: the newest snapshot (if any)
-    plus the batches written after it."""
-    snaps = _snapshots(spark, table)
-    if not snaps:
-        return latest_by_key(read_batches(spark, table, schema), key)
-    upto = snaps[-1]
-    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
-    snap = spark.read.schema(full).parquet(f"{table.rstrip('/')}/_snapshot/upto={upto}")
-    later = read_batches(spark, table, schema).where(F.col("batch_id") > F.lit(upto))
-    return latest_by_key(snap.unionByName(later), key)
-
-
-def compact_upsert_log(spark: SparkSession, table: str, schema: T.StructType, key: list[str]) -> int | None:
-    """Folds every committed batch into a snapshot of the latest row per key,
-    so readers stop rescanning the whole log. Returns the last batch id it
-    covers. Batch folders are left in place (for a retention policy to
-    remove); readers skip those the snapshot covers."""
-    log = read_batches(spark, table, schema)
-    top = log.agg(F.max("batch_id").alias("m")).first()["m"]
-    if top is None:
-        return None
-    latest = read_upsert_log(spark, table, schema, key).withColumn("batch_id", F.lit(int(top)).cast("bigint"))
-    latest.write.mode("overwrite").parquet(f"{table.rstrip('/')}/_snapshot/upto={int(top)}")
-    return int(top)
+    """Latest row per key of an upsert log."""
+    return latest_by_key(read_batches(spark, table, schema), key)
 
 
 def latest_by_key(df: DataFrame, key: list[str]) -> DataFrame:

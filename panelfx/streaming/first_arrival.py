@@ -2,11 +2,12 @@
 
 For every micro-batch: clean the rows, keep per txn_id the copy with the
 earliest ingested_at, and drop ids already written by earlier batches (an
-anti join against the keys of the output tables, restricted to the batch's
-own txn_id range so that files of old ids are pruned by their parquet
-statistics). The result goes to a handler that writes it under the batch
-id. Because the anti join only looks at earlier batch ids, a replayed batch
-recomputes exactly the same rows, and a committed batch is not rewritten.
+anti join against the keys of the output tables, restricted to the ranges
+that the batch's own txn_ids fill, so that parquet statistics prune the
+files of all other ids). The result goes to a handler that writes it under
+the batch id. Because the anti join only looks at earlier batch ids, a
+replayed batch recomputes exactly the same rows, and a committed batch is
+not rewritten.
 """
 
 from __future__ import annotations
@@ -24,28 +25,39 @@ from panelfx.streaming.feed import read_batches
 KEY_SCHEMA = T.StructType([T.StructField("txn_id", T.LongType())])
 
 
-def new_first_arrivals(batch: DataFrame, batch_id: int, key_tables: list[str]) -> DataFrame:
-    """Cleaned first copies of the ids this batch is the first to carry."""
-    spark = batch.sparkSession
-    first = dedup_by_id(batch)
-    bounds = first.agg(F.min("txn_id").alias("lo"), F.max("txn_id").alias("hi")).first()
-    if bounds["lo"] is None:
+def id_ranges(rows: DataFrame, parts: int = 64) -> list[tuple[int, int]]:
+    """Ranges, about ``parts`` at most, that hold every txn_id of ``rows``. Each
+    begins and ends with an id, so one very old id among new ones adds a range
+    of its own instead of all ids in between."""
+    lo, hi = rows.agg(F.min("txn_id"), F.max("txn_id")).first()
+    if lo is None:
+        return []
+    part = F.expr(f"txn_id div {(hi - lo) // parts + 1}")
+    found = rows.where("txn_id IS NOT NULL").groupBy(part.alias("part")).agg(F.min("txn_id").alias("lo"), F.max("txn_id").alias("hi"))
+    return sorted((r["lo"], r["hi"]) for r in found.collect())
+
+
+def without_seen(first: DataFrame, batch_id: int, key_tables: list[str]) -> DataFrame:
+    """The rows whose ids no batch before ``batch_id`` has written."""
+    ranges = id_ranges(first)
+    if not ranges:
         return first
-    seen = [read_batches(spark, t, KEY_SCHEMA, before=batch_id).select("txn_id") for t in key_tables]
-    seen_ids = reduce(lambda a, b: a.unionByName(b), seen).where(
-        F.col("txn_id").between(bounds["lo"], bounds["hi"]))
-    return first.join(seen_ids, "txn_id", "left_anti")
+    seen = [read_batches(first.sparkSession, t, KEY_SCHEMA, before=batch_id).select("txn_id") for t in key_tables]
+    near = reduce(lambda a, b: a | b, [F.col("txn_id").between(lo, hi) for lo, hi in ranges])
+    return first.join(reduce(DataFrame.unionByName, seen).where(near), "txn_id", "left_anti")
 
 
 def first_arrival_writer(key_tables: list[str], handler: Callable[[DataFrame, int], None]):
-    """A foreachBatch function: new first arrivals of the batch, persisted
-    once, handed to ``handler(rows, batch_id)``."""
+    """A foreachBatch function: the batch is cleaned once, and its new first
+    arrivals are handed to ``handler(rows, batch_id)``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = new_first_arrivals(batch, batch_id, key_tables).persist()
+        first = dedup_by_id(batch).persist()
+        rows = without_seen(first, batch_id, key_tables).persist()
         try:
             handler(rows, batch_id)
         finally:
             rows.unpersist()
+            first.unpersist()
 
     return run
