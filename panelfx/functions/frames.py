@@ -3,12 +3,26 @@
 from __future__ import annotations
 
 import json
+import math
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+# Rows that one task holds at a time where it sorts them or keeps them in memory.
+ROWS_PER_TASK = 250_000
+
+
+def spread(df: DataFrame, column: str) -> DataFrame:
+    """Rows dealt by ``column`` to as many tasks as their number asks for.
+
+    Sizes in bytes say little here: rows that compress well are packed by the
+    million into one task. A table that fits into one task stays as it is."""
+    n_tasks = math.ceil(df.count() / ROWS_PER_TASK)
+    return df.repartition(max(n_tasks, df.sparkSession.sparkContext.defaultParallelism), column) if n_tasks > 1 else df
+
+
 def one_row(*parts: DataFrame) -> DataFrame:
     """Combine one-row aggregates with disjoint columns into one row.
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelfx.functions.frames import one_row
+from panelfx.functions.frames import one_row, spread
 from panelfx.sources.tables import PANEL_COLUMNS, UNIT_ATTRIBUTES
 
 FIRST_PERIOD = 1
@@ -21,9 +21,12 @@ LAST_PERIOD = 24
 def distinct_cells(cells: DataFrame) -> DataFrame:
     """Distinct panel rows with their number of landed copies.
 
-    Partitioned by unit so later per-unit steps need no further exchange.
+    Partitioned by unit so later per-unit steps need no further exchange. The
+    number of partitions follows the number of cells, so a task's memory doesn't
+    grow with the panel.
     """
-    return (cells.repartition("unit_id")
+    dealt = spread(cells, "unit_id")
+    return ((cells.repartition("unit_id") if dealt is cells else dealt)
             .groupBy(*PANEL_COLUMNS)
             .agg(F.count(F.lit(1)).alias("copies")))
 

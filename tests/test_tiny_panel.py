@@ -180,3 +180,12 @@ def test_csv_round_trip(spark, tmp_path):
     got = sorted(tuple(r) for r in back.collect())
     want = sorted(tuple(None if (isinstance(v, float) and v != v) else v for v in r) for r in rows)
     assert got == want
+
+
+def test_partitions_follow_the_number_of_cells(spark, monkeypatch):
+    cells = spark.createDataFrame(tiny_rows(), PANEL_SCHEMA)
+    want = sorted(map(tuple, P.distinct_cells(cells).collect()), key=repr)
+    monkeypatch.setattr("panelfx.functions.frames.ROWS_PER_TASK", 1)
+    dealt = P.distinct_cells(cells)
+    assert dealt.rdd.getNumPartitions() == cells.count() == 12
+    assert sorted(map(tuple, dealt.collect()), key=repr) == want
