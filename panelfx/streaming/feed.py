@@ -19,11 +19,18 @@ from panelfx.session import path_exists
 from panelfx.sources.tables import TXN_SCHEMA
 
 
-def read_feed(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame over the landing folder (one subfolder per drop)."""
+def read_feed(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+              max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Streaming DataFrame over the landing folder (one subfolder per drop).
+
+    A micro-batch takes all new files unless one of the limits is given. Each
+    micro-batch has a fixed cost, so a limit in bytes, which does not multiply
+    them when rows arrive in many small files, is the better one."""
     reader = spark.readStream.schema(TXN_SCHEMA).option("pathGlobFilter", "*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.option("recursiveFileLookup", "true").parquet(landing)
 
 
