@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelfx.functions.stats import auc_from_scores
 from panelfx.operators import txn_models as M
+from panelfx.operators.autoencoder import MaskedAutoencoder, TrainConfig
 from panelfx.plans.txn_model_jobs import workflow
 
 
@@ -103,3 +104,12 @@ def test_comparison_rows(wf):
     assert set(rows) == expected
     test = {r["split"]: r for r in wf.regression_metrics().collect()}["test"]
     assert rows[("linear_regression", "rmse")] == pytest.approx(test["rmse"])
+
+
+def test_autoencoder_without_target_learns_its_input(spark):
+    # Random numbers made up for the test.
+    x = np.random.default_rng(0).normal(size=(40, 3)).astype(np.float32).tolist()
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(x)], "unit_id bigint, x array<float>")
+    full = rows.withColumn("y", F.col("x")).withColumn("mask", F.expr("transform(x, v -> float(1))"))
+    trainer = MaskedAutoencoder(TrainConfig(hidden=(4, 2, 4), max_epochs=3))
+    assert trainer.fit(rows).history == trainer.fit(full).history
