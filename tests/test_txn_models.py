@@ -106,6 +106,13 @@ def test_comparison_rows(wf):
     assert rows[("linear_regression", "rmse")] == pytest.approx(test["rmse"])
 
 
+def test_features_are_dealt_by_number_of_rows(spark, sf_mid, monkeypatch):
+    monkeypatch.setattr("panelfx.functions.frames.ROWS_PER_TASK", 1_000)
+    small = workflow(spark, sf_mid, "test_features_partitions")
+    assert small.features.rdd.getNumPartitions() == -(-small.clean.count() // 1_000)
+    small.features.unpersist()
+
+
 def test_autoencoder_without_target_learns_its_input(spark):
     # Random numbers made up for the test.
     x = np.random.default_rng(0).normal(size=(40, 3)).astype(np.float32).tolist()
