@@ -3,6 +3,8 @@ contribute nothing, early stopping follows a scripted loss sequence."""
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 
 from panelfx.functions import network as N
@@ -64,3 +66,16 @@ def test_glorot_limits_and_zero_bias():
     params = N.init_params([62, 64, 16, 64, 24], 3)
     assert np.abs(params[0]).max() <= np.sqrt(6 / (62 + 64))
     assert all(not b.any() for b in params[1::2])
+
+
+def test_a_training_step_makes_no_array_as_large_as_the_parameters():
+    sizes, rng = [200, 300, 200], np.random.default_rng(0)
+    params = N.flatten(N.init_params(sizes, 1))[None]
+    stack = N.Stack(N.param_shapes(sizes), params, np.zeros_like(params), np.zeros_like(params), np.zeros(1, int))
+    x = rng.normal(size=(1, 2, 200)).astype(np.float32)
+    before = params.copy()
+    tracemalloc.start()
+    stack.step(1, N.AdamConfig(), x, x, np.ones_like(x))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (params != before).any() and peak < params.nbytes / 4
