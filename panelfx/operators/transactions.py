@@ -33,11 +33,16 @@ CORRELATION_COLUMNS = ["age", "tenure", "past_txn_count", "amount", "hour", "day
                        "card_present", "high_risk_merchant", "is_night", "is_weekend", "risk_score", "fraud"]
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
+def _trimmed_lower(c: str) -> Column:
+    return F.lower(F.trim(F.col(c), F.lit(WHITE_SPACE)))
 
 
 def canonical_text(c: str) -> Column:
     """Trimmed of surrounding white space and lower-cased; empty becomes NULL."""
-    t = F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
+    t = _trimmed_lower(c)
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
@@ -63,8 +68,7 @@ def quality_report(txns: DataFrame) -> DataFrame:
     late = F.col("ingested_at") > F.col("ts") + F.expr("INTERVAL 1 HOUR")
     not_canon = F.lit(False)
     for c in TEXT_COLUMNS:
-        canon = F.lower(F.regexp_replace(F.col(c), r"^\s+|\s+$", ""))
-        not_canon = not_canon | F.coalesce(F.col(c) != canon, F.lit(False))
+        not_canon = not_canon | F.coalesce(F.col(c) != _trimmed_lower(c), F.lit(False))
     raw = txns.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(late).alias("late_rows"),

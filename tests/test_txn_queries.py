@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from panelfx.operators.transactions import canonical_text
 from panelfx.plans import txn_jobs as J
 from panelfx.plans import txn_sql as S
 from tests.compare import assert_same, duck
@@ -77,3 +78,11 @@ def test_approx_quantiles_rank_error(spark, data_root):
         upto = n - vs[::-1].index(r["value"])
         lo, hi = (r["q"] - 0.001) * n, (r["q"] + 0.001) * n
         assert below <= hi and upto >= lo
+
+
+def test_text_is_trimmed_without_regular_expressions(spark):
+    # Spellings made up for the test.
+    rows = spark.createDataFrame([("\t On Line\r\n",), (" \x0b\f ",), (None,)], "channel string")
+    cleaned = rows.select(canonical_text("channel").alias("c"))
+    assert [r["c"] for r in cleaned.collect()] == ["on line", None, None]
+    assert "regexp" not in cleaned._jdf.queryExecution().toString()
