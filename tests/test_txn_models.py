@@ -113,6 +113,11 @@ def test_features_are_dealt_by_number_of_rows(spark, sf_mid, monkeypatch):
     small.features.unpersist()
 
 
+def test_passes_over_clean_rows_do_not_hash_ids_again(wf):
+    plan = wf.clean_split._jdf.queryExecution().toString()
+    assert "md5" not in plan and {r["split"] for r in wf.clean_split.select("split").distinct().collect()} == {"train", "test"}
+
+
 def test_autoencoder_without_target_learns_its_input(spark):
     # Random numbers made up for the test.
     x = np.random.default_rng(0).normal(size=(40, 3)).astype(np.float32).tolist()
