@@ -303,13 +303,15 @@ def epoch_batches(features: DataFrame, epoch: int, config: TrainConfig | None =
 
 
 def forward_rows(params: list[np.ndarray], x: np.ndarray) -> np.ndarray:
-    """Output of the network for each row. Rows go through it in blocks of one
-    size, the last one filled up: the rounding of a matrix product depends on its
-    size, and a row's output must not depend on the rows beside it."""
-    blocks = np.zeros((-(-len(x) // BLOCK), BLOCK, x.shape[1]), x.dtype)
+    """Output of the network for each row, which must not depend on the rows
+    beside it. The rounding of a matrix product depends on its size and, on some
+    processors, on a row's place in it. So rows go through the network in blocks of
+    one size, the last one filled up, in double precision; single precision, to
+    which the output is rounded, drops the digits that may differ."""
+    blocks = np.zeros((-(-len(x) // BLOCK), BLOCK, x.shape[1]))
     blocks.reshape(-1, x.shape[1])[:len(x)] = x
-    out = N.forward(params, blocks)
-    return out.reshape(-1, out.shape[-1])[:len(x)]
+    out = N.forward([p.astype(float) for p in params], blocks)
+    return out.reshape(-1, out.shape[-1])[:len(x)].astype(np.float32)
 
 
 def predict(features: DataFrame, models: dict[tuple, AutoencoderModel], keys: list[str] | None = None,
