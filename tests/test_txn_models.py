@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from panelfx.functions import network as N
 from panelfx.functions.stats import auc_from_scores
 from panelfx.operators import txn_models as M
-from panelfx.operators.autoencoder import MaskedAutoencoder, TrainConfig
+from panelfx.operators.autoencoder import AutoencoderModel, MaskedAutoencoder, TrainConfig
 from panelfx.plans.txn_model_jobs import workflow
 
 
@@ -125,3 +126,18 @@ def test_autoencoder_without_target_learns_its_input(spark):
     full = rows.withColumn("y", F.col("x")).withColumn("mask", F.expr("transform(x, v -> float(1))"))
     trainer = MaskedAutoencoder(TrainConfig(hidden=(4, 2, 4), max_epochs=3))
     assert trainer.fit(rows).history == trainer.fit(full).history
+
+
+def test_reconstruction_errors_bring_no_arrays_back(spark):
+    # Random numbers made up for the test.
+    x = np.random.default_rng(1).normal(size=(150, 3)).astype(np.float32)
+    rows = spark.createDataFrame([(i, "test", 0, v) for i, v in enumerate(x.tolist())],
+                                 "txn_id bigint, split string, fraud int, features array<double>")
+    sizes = [3, 4, 3]
+    model = AutoencoderModel(sizes, N.init_params(sizes, 1))
+    errors = M.reconstruction_errors(rows, model)
+    python_output = errors._jdf.queryExecution().analyzed().toString().splitlines()
+    assert not any("z_hat" in line for line in python_output)
+    want = ((x - N.forward(model.params, x)).astype(float) ** 2).mean(axis=1)
+    got = {r["txn_id"]: r["error"] for r in errors.collect()}
+    np.testing.assert_allclose([got[i] for i in range(len(x))], want, rtol=1e-4)
