@@ -37,9 +37,10 @@ def id_ranges(rows: DataFrame, parts: int = 64) -> list[tuple[int, int]]:
     return sorted((r["lo"], r["hi"]) for r in found.collect())
 
 
-def without_seen(first: DataFrame, batch_id: int, key_tables: list[str]) -> DataFrame:
-    """The rows whose ids no batch before ``batch_id`` has written."""
-    ranges = id_ranges(first)
+def without_seen(first: DataFrame, batch_id: int, key_tables: list[str], landed: DataFrame | None = None) -> DataFrame:
+    """The rows whose ids no batch before ``batch_id`` has written. The ranges of
+    their ids are taken from ``landed``, the rows before they were cleaned, if given."""
+    ranges = id_ranges(first if landed is None else landed)
     if not ranges:
         return first
     seen = [read_batches(first.sparkSession, t, KEY_SCHEMA, before=batch_id).select("txn_id") for t in key_tables]
@@ -48,16 +49,14 @@ def without_seen(first: DataFrame, batch_id: int, key_tables: list[str]) -> Data
 
 
 def first_arrival_writer(key_tables: list[str], handler: Callable[[DataFrame, int], None]):
-    """A foreachBatch function: the batch is cleaned once, and its new first
-    arrivals are handed to ``handler(rows, batch_id)``."""
+    """A foreachBatch function that hands a batch's new first arrivals to
+    ``handler(rows, batch_id)``.
+
+    They are not kept in memory: a handler that writes them once computes them
+    once, and only the columns that it writes. One that reads them more often
+    persists them itself."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        first = dedup_by_id(batch).persist()
-        rows = without_seen(first, batch_id, key_tables).persist()
-        try:
-            handler(rows, batch_id)
-        finally:
-            rows.unpersist()
-            first.unpersist()
+        handler(without_seen(dedup_by_id(batch), batch_id, key_tables, landed=batch), batch_id)
 
     return run

@@ -80,9 +80,13 @@ def start_late_quarantine(feed: DataFrame, main: str, quarantine: str, checkpoin
 
     def handle(rows: DataFrame, batch_id: int) -> None:
         late = F.col("ingested_at") > F.col("ts") + F.expr(f"INTERVAL {LATE_AFTER_SECONDS} SECONDS")
-        write_batch(rows.where(~late), main, batch_id)
-        write_batch(rows.where(late).select("txn_id", "ts", "ingested_at", delay.alias("delay_seconds")),
-                    quarantine, batch_id)
+        rows = rows.persist()
+        try:
+            write_batch(rows.where(~late), main, batch_id)
+            write_batch(rows.where(late).select("txn_id", "ts", "ingested_at", delay.alias("delay_seconds")),
+                        quarantine, batch_id)
+        finally:
+            rows.unpersist()
 
     return _start(feed.writeStream.foreachBatch(first_arrival_writer([main, quarantine], handle)),
                   checkpoint, available_now)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from panelfx.session import work_dir
+from panelfx.sources.tables import TXN_SCHEMA
 from panelfx.streaming.feed import write_batch
-from panelfx.streaming.first_arrival import id_ranges, without_seen
+from panelfx.streaming.first_arrival import first_arrival_writer, id_ranges, without_seen
 
 
 def _ids(spark, ids):
@@ -29,3 +30,11 @@ def test_ids_of_earlier_batches_are_dropped(spark):
     for batch in range(4):
         seen = {i for b, ids in written.items() if b < batch for i in ids}
         assert sorted(r.txn_id for r in without_seen(_ids(spark, now), batch, tables).collect()) == [i for i in now if i not in seen]
+
+
+def test_a_batch_is_handed_on_without_being_kept_in_memory(spark):
+    handed = []
+    landed = spark.createDataFrame([{"txn_id": i} for i in (1, 1, 2)], TXN_SCHEMA)
+    first_arrival_writer([work_dir(spark, "test_first_arrivals")], lambda rows, batch_id: handed.append(
+        (sorted(r.txn_id for r in rows.collect()), rows.storageLevel.useMemory)))(landed, 0)
+    assert handed == [([1, 2], False)]
