@@ -354,9 +354,8 @@ def reconstruction_error(features: DataFrame, model: AutoencoderModel, id_cols:
     """(``id_cols``, error): mean squared difference between the network's input
     ``x`` and its output for each row.
 
-    The error is taken where the output is made. So each array goes to Python
-    once and none comes back: large batches that travel both ways at the same time
-    can bring a task to a standstill."""
+    The error is taken where the output is made, so each array goes to Python once
+    and none comes back."""
     spark = features.sparkSession
     ship_package(spark)
     bc = spark.sparkContext.broadcast((model.sizes, N.flatten(model.params)))
